@@ -1,0 +1,146 @@
+"""Versioned lake tables: replace a table without deleting anything.
+
+A table is a folder. Every write goes to a fresh ``v=<version>`` sub-folder;
+only after Spark has finished writing it is a commit file created under
+``_commits``. Readers take the newest commit, so a reader never sees a
+half-written version, a rerun replaces the table as a whole, and a job that
+stops part-way leaves the previous version current. Old versions stay on disk
+for a retention job to remove; this code never deletes a path.
+
+Append tables (``append_commit``) keep every committed batch instead; a batch
+id that is already committed is skipped, which makes replays idempotent.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _jvm_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def _create_marker(spark: SparkSession, path: str, content: str) -> bool:
+    """Atomically create a small file; False when it already exists."""
+    fs, hpath = _jvm_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Exception:  # another writer created it first
+        return False
+    try:
+        out.write(bytearray(content.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def _read_marker(spark: SparkSession, path: str) -> str:
+    fs, hpath = _jvm_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
+def _list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _jvm_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def new_version() -> str:
+    return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+
+
+def write_version(
+    df: DataFrame,
+    table: str,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    partition_by: list[str] | None = None,
+) -> str:
+    """Write ``df`` as a new version of ``table`` and make it current."""
+    spark = df.sparkSession
+    version = new_version()
+    data = f"{table}/v={version}"
+    writer = df.write.format(fmt).options(**(options or {})).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(data)
+    _create_marker(spark, f"{table}/_commits/{version}", data)
+    return data
+
+
+def current_path(spark: SparkSession, table: str) -> str | None:
+    names = _list_names(spark, f"{table}/_commits")
+    if not names:
+        return None
+    return _read_marker(spark, f"{table}/_commits/{names[-1]}")
+
+
+def versions(spark: SparkSession, table: str) -> list[str]:
+    return _list_names(spark, f"{table}/_commits")
+
+
+def read_current(
+    spark: SparkSession,
+    table: str,
+    fmt: str = "parquet",
+    schema=None,
+    options: dict | None = None,
+) -> DataFrame:
+    path = current_path(spark, table)
+    if path is None:
+        raise FileNotFoundError(f"no committed version of {table}")
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
+def append_commit(df: DataFrame, table: str, batch_id: str, partition_by: list[str] | None = None) -> bool:
+    """Append ``df`` as batch ``batch_id``; a batch committed before is skipped."""
+    spark = df.sparkSession
+    if exists(spark, f"{table}/_commits/{batch_id}"):
+        return False
+    attempt = uuid.uuid4().hex[:12]
+    data = f"{table}/data/batch={batch_id}/attempt={attempt}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(data)
+    return _create_marker(spark, f"{table}/_commits/{batch_id}", data)
+
+
+def committed_batches(spark: SparkSession, table: str) -> list[str]:
+    return _list_names(spark, f"{table}/_commits")
+
+
+def read_appended(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    """Union of every committed batch, or None before the first commit."""
+    names = committed_batches(spark, table)
+    if not names:
+        return None
+    paths = [_read_marker(spark, f"{table}/_commits/{n}") for n in names]
+    reader = spark.read.option("basePath", f"{table}/data")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("batch", "attempt")
