@@ -207,6 +207,14 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def fit_production_on_extract(spark: SparkSession, data_dir: str):
+    """The production preprocessing and model fitted on all silver export rows."""
+    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    rows = models.stable(recapped(capped))
+    prep, model, _ = fit_production(rows)
+    return prep, model
+
+
 def smote_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversampled forest, boosted trees and logistic regression, each swept
     over decision thresholds on one exact-size hold-out."""
