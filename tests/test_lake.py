@@ -1,0 +1,33 @@
+"""Versioned lake tables and the bronze CSV round trip."""
+
+from __future__ import annotations
+
+from attrition.sources import files, lake
+
+
+def test_rerun_replaces(spark, tmp_path):
+    table = str(tmp_path / "t")
+    lake.write_version(spark.range(3).toDF("x"), table)
+    lake.write_version(spark.range(5).toDF("x"), table)
+    assert lake.read_current(spark, table).count() == 5
+    assert len(lake.versions(spark, table)) == 2
+
+
+def test_append_commit_is_idempotent(spark, tmp_path):
+    table = str(tmp_path / "a")
+    assert lake.append_commit(spark.range(2).toDF("x"), table, "000001")
+    assert not lake.append_commit(spark.range(2).toDF("x"), table, "000001")
+    lake.append_commit(spark.range(3).toDF("x"), table, "000002")
+    assert lake.read_appended(spark, table).count() == 5
+
+
+def test_bronze_csv_keeps_values(spark, tmp_path):
+    # made-up export values with blanks, padding, quotes and NaN
+    rows = [("CU-1", " ", 1.5), ("CU-2", "", float("nan")), (" cu-3 ", None, None), ("CU-4", 'a "q", b', -2.0)]
+    df = spark.createDataFrame(rows, "customerID string, TotalCharges string, MonthlyCharges double")
+    table = str(tmp_path / "bronze")
+    files.land_csv(df, table)
+    files.land_csv(df, table)
+    back = files.read_csv_table(spark, table, schema=df.schema)
+    norm = lambda rs: sorted((a, b, "nan" if c != c else c) for a, b, c in map(tuple, rs))
+    assert norm(back.collect()) == norm(df.collect())
