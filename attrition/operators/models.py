@@ -57,8 +57,17 @@ def l2_logistic(rows: int, c: float = 1.0) -> ModelSpec:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Checkpoint a frame that an iterative learner will scan many times."""
-    checkpoint_root(df.sparkSession)
+    """Checkpoint a frame that an iterative learner will scan many times.
+
+    Each learner iteration waits for its slowest task, so a frame with fewer
+    partitions than the cluster has cores, or one dominated by a single large
+    input split, is spread evenly over the cores first.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() != cores:
+        df = df.repartition(cores)
     return df.checkpoint(eager=True)
 
 
