@@ -65,10 +65,14 @@ def stable(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    fixed = df.checkpoint(eager=True)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() != cores:
-        df = df.repartition(cores)
-    return df.checkpoint(eager=True)
+    sizes = [r["count"] for r in fixed.groupBy(F.spark_partition_id()).count().collect()]
+    parts = len(sizes)
+    mean = sum(sizes) / parts if parts else 0
+    if parts and (parts < cores or max(sizes) > 2 * mean):
+        fixed = fixed.repartition(max(cores, parts)).checkpoint(eager=True)
+    return fixed
 
 
 def fit(train: DataFrame, spec: ModelSpec, label: str = "churn", features: str = "features", weight: str | None = None):

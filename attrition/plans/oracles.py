@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per query in ``sql/``.
+"""Expected results as DuckDB SQL, one ``.sql`` file per query in ``sql/``.
 
 Each file states what its query returns over the input tables, registered
 as views under their own names; tests compare the Spark job with it.
