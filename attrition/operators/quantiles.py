@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 1024
-RESOLVE_BELOW = 20_000
+RESOLVE_BELOW = 50_000
 
 
 @dataclass
@@ -67,11 +67,13 @@ def _value(t: tuple):
     return t[1] if t[1] is not None else t[0]
 
 
-def order_statistics(df: DataFrame, wanted: dict[str, list[int]]) -> tuple[dict[str, int], dict[tuple[str, int], float | int]]:
+def order_statistics(df: DataFrame, wanted) -> tuple[dict[str, int], dict[tuple[str, int], float | int]]:
     """Exact values at 0-based ranks of each column's sorted present values.
 
-    Returns the present-value count per column and a map (column, rank) ->
-    value. Ranks outside [0, m) are ignored.
+    ``wanted`` maps a column to its ranks, or to a function of the column's
+    present-value count that returns them. Returns the present-value count
+    per column and a map (column, rank) -> value. Ranks outside [0, m) are
+    ignored.
     """
     columns = list(wanted)
     data = _masked(df, columns)
@@ -88,7 +90,8 @@ def order_statistics(df: DataFrame, wanted: dict[str, list[int]]) -> tuple[dict[
         if not m:
             continue
         lo, hi = tuple(first[f"lo{i}"]), tuple(first[f"hi{i}"])
-        for r in sorted(set(wanted[c])):
+        ranks = wanted[c](m) if callable(wanted[c]) else wanted[c]
+        for r in sorted(set(ranks)):
             if 0 <= r < m:
                 active.append(_Target(i, r, lo, hi, 0, m))
     while active:
@@ -176,19 +179,20 @@ def _refine(data: DataFrame, targets: list[_Target]) -> None:
             below += n
 
 
+def _interpolation_ranks(probs: list[float]):
+    def ranks(m: int) -> list[int]:
+        out: list[int] = []
+        for p in probs:
+            pos = p * (m - 1)
+            out += [math.floor(pos), min(math.floor(pos) + 1, m - 1)]
+        return out
+
+    return ranks
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Interpolated quantiles per column; None for a column without values."""
-    counts = _masked(df, columns).agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))]).collect()[0]
-    wanted = {}
-    for i, c in enumerate(columns):
-        m = int(counts[f"n{i}"])
-        ranks: list[int] = []
-        for p in probs:
-            if m:
-                pos = p * (m - 1)
-                ranks += [math.floor(pos), min(math.floor(pos) + 1, m - 1)]
-        wanted[c] = ranks
-    found_counts, stats = order_statistics(df, wanted)
+    found_counts, stats = order_statistics(df, {c: _interpolation_ranks(probs) for c in columns})
     out: dict[str, list[float | None]] = {}
     for c in columns:
         m = found_counts[c]

@@ -97,6 +97,22 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ADD_ON_SERVICES = ["OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies"]
+
+
+def service_bundle_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by the number of add-on services a customer takes.
+
+    A service counts when its text is exactly 'Yes'; customers without
+    internet count 0 services. Shows whether bundles keep customers.
+    """
+    rows = labelled(spark, data_dir)
+    taken = sum((F.col(c) == "Yes").cast("int").eqNullSafe(1).cast("int") for c in ADD_ON_SERVICES)
+    return rows.groupBy(taken.alias("services")).agg(
+        F.count("*").alias("customers"), F.sum("churn").cast("long").alias("churners")
+    ).withColumn("churn_rate", F.col("churners") / F.col("customers"))
+
+
 # ---- published predictions -------------------------------------------
 
 
@@ -172,6 +188,21 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.score_bins(_preds(spark, data_dir), "run_id", 10)
 
 
+def calibration_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and score decile: mean probability against the observed churn
+    rate, and the run's expected calibration error (row-weighted mean gap)."""
+    bins = gold.score_bins(_preds(spark, data_dir), "run_id", 10).where(F.col("rows") > 0)
+    gap = F.abs(F.col("mean_probability") - F.col("churners") / F.col("rows"))
+    from pyspark.sql import Window
+
+    per_run = Window.partitionBy("run_id")
+    return bins.select(
+        "run_id", "bin", "rows", "mean_probability",
+        (F.col("churners") / F.col("rows")).alias("churn_rate"),
+        (F.sum(gap * F.col("rows")).over(per_run) / F.sum("rows").over(per_run)).alias("calibration_error"),
+    )
+
+
 def enriched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct prediction rows with the scored customer's contract, internet,
     payment, tenure and monthly charges (one extract row per customer)."""
