@@ -42,7 +42,12 @@ class ModelSpec:
 
 LOGISTIC_PLAIN = ModelSpec("logistic", {"maxIter": 100, "regParam": 0.0})
 FOREST_SMALL = ModelSpec("forest", {"numTrees": 20, "maxDepth": 5, "seed": 42})
-FOREST_DEEP = ModelSpec("forest", {"numTrees": 100, "maxDepth": DEEP, "featureSubsetStrategy": "sqrt", "seed": 42})
+# Deep trees grow many nodes per level; a larger node batch and cached node
+# ids cut the number of passes over the data without changing the trees.
+FOREST_DEEP = ModelSpec(
+    "forest",
+    {"numTrees": 100, "maxDepth": DEEP, "featureSubsetStrategy": "sqrt", "seed": 42, "maxMemoryInMB": 1024, "cacheNodeIds": True},
+)
 BOOSTED = ModelSpec("boosted", {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "seed": 42, "lossType": "logistic"})
 
 
