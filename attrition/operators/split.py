@@ -66,7 +66,8 @@ def split_exact(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> Da
     few histogram passes), so no global sort or single-task rank is needed.
     """
     cols = df.columns
-    keyed = with_copy_number(df).withColumn("_h", row_hash(cols, seed))
+    # scanned once per selection pass, so kept (memory, then disk) meanwhile
+    keyed = with_copy_number(df).withColumn("_h", row_hash(cols, seed)).persist()
     n = keyed.count()
     target = math.ceil(test_fraction * n - 1e-9)
     if target <= 0:

@@ -155,6 +155,13 @@ def smote_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the production job ----------------------------------------------------
 
 
+def silver_for_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows (total charges capped to sketch fences), materialized once:
+    fences, the exact split and the encoders each scan them again."""
+    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    return models.stable(capped)
+
+
 def recapped(silver: DataFrame) -> DataFrame:
     """Silver with total charges, monthly charges and tenure capped again to
     exact fences over all silver rows (the three become doubles)."""
@@ -189,7 +196,7 @@ def train_and_score_silver(silver: DataFrame, spec: models.ModelSpec = models.BO
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the production model on 80% of silver; publish hold-out predictions."""
-    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    capped = silver_for_training(spark, data_dir)
     preds = train_and_score_silver(capped)
     path = files.write_parquet(preds, f"{tables.lake_root(spark)}/warehouse/churn_predictions")
     return spark.read.parquet(path)
@@ -197,7 +204,7 @@ def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the production model on all silver rows and score every row."""
-    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    capped = silver_for_training(spark, data_dir)
     rows = models.stable(recapped(capped))
     prep, model, _ = fit_production(rows)
     scored = score_production(prep, model, rows, ["customerid", "churn"]).select(
@@ -209,7 +216,7 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_production_on_extract(spark: SparkSession, data_dir: str):
     """The production preprocessing and model fitted on all silver export rows."""
-    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    capped = silver_for_training(spark, data_dir)
     rows = models.stable(recapped(capped))
     prep, model, _ = fit_production(rows)
     return prep, model
@@ -218,7 +225,7 @@ def fit_production_on_extract(spark: SparkSession, data_dir: str):
 def smote_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversampled forest, boosted trees and logistic regression, each swept
     over decision thresholds on one exact-size hold-out."""
-    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    capped = silver_for_training(spark, data_dir)
     rows = models.stable(split.split_exact(recapped(capped), 0.2, seed=42))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     prep = production_prep(train)
@@ -242,7 +249,7 @@ def tune_threshold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the threshold on a validation split, then report the test split."""
     from attrition.functions.columns import hash_bucket
 
-    capped, _, _ = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    capped = silver_for_training(spark, data_dir)
     b = hash_bucket("customerid")
     rows = recapped(capped).withColumn("part", F.when(b < 60, "train").when(b < 80, "validation").otherwise("test"))
     rows = models.stable(rows)
