@@ -21,7 +21,7 @@ from attrition.llm.text import count_words, first_words
 
 CYCLE_WEIGHTS = (5, 2, 1)
 TOTAL_EPOCHS, MAX_EPOCHS = 1.5, 2.0
-KEY_BINS = 1 << 16
+KEY_BINS = 1 << 12
 
 
 def quality_weight(text: Column) -> Column:
