@@ -16,7 +16,8 @@ executors in blocks of bounded size, one scan per block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ ITEMS_PER_BLOCK = 20_000
 # (1 - 0.19) ** 48: an item at the threshold goes unseen about once in 25,000 times.
 HASHES = 48
 SMALLEST_PARTITION = 8
-_FILTER_BITS = 20
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -41,17 +41,20 @@ class _Lookup:
 
     values: np.ndarray
     items: np.ndarray
-    known: np.ndarray = field(init=False)
 
     def __post_init__(self):
         order = np.argsort(self.values, kind="stable")
         self.values, self.items = self.values[order], self.items[order]
-        self.known = np.zeros(1 << _FILTER_BITS, bool)
-        self.known[self._slots(self.values)] = True
 
-    @staticmethod
-    def _slots(values: np.ndarray) -> np.ndarray:
-        return (values & np.uint64((1 << _FILTER_BITS) - 1)).view(np.int64)
+    @cached_property
+    def known(self) -> np.ndarray:
+        """Made where it is first used, so that it never travels with the items."""
+        table = np.zeros(1 << (64 * len(self.values) + 1).bit_length(), bool)
+        table[(self.values & np.uint64(len(table) - 1)).view(np.int64)] = True
+        return table
+
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        return (values & np.uint64(len(self.known) - 1)).view(np.int64)
 
     def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``values`` and the items found there."""
