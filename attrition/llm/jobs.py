@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import benchmark_leaks, near_duplicates, quality_rules, source_mix
+from attrition.llm import benchmark_leaks, language_id, near_duplicates, quality_rules, secret_scan, source_mix, token_files
 from attrition.llm.storage import read_table, save
 
 
@@ -34,3 +36,29 @@ def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate group and whether it stands for the group."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def fold(n: int) -> Column:
+    """The document's fold out of ``n``, from its doc_id alone."""
+    return (F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % n).cast("int")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets stand in every document."""
+    return secret_scan.summarize(secret_scan.find_secrets(read_table(spark, data_dir, "documents")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of them; the others show how good it is."""
+    docs = read_table(spark, data_dir, "documents")
+    langs, learned = language_id.learn_profiles(docs.where(fold(5) != 0))
+    return language_id.identify(docs, langs, learned, {"doc_id": F.col("doc_id"), "held_out": fold(5) == 0})
+
+
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the written token stream, read back from its files.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer).documents()

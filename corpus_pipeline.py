@@ -6,9 +6,11 @@ before kept, and its output is written before the next one reads it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.llm import benchmark_leaks, near_duplicates, quality_rules, source_mix
+from attrition.llm import benchmark_leaks, near_duplicates, quality_rules, source_mix, token_files
 from attrition.llm.storage import read_table, save
 
 
@@ -32,11 +34,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return source_mix.mixed_texts(docs)
 
 
+def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The mix as token files; each document's place in them.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.write_token_files(docs, tokenizer).documents()
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
     ("benchmark leaks", drop_benchmark_leaks),
     ("source mix", mix_sources),
+    ("token files", write_tokens),
 ]
 
 
