@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import benchmark_leaks, language_id, near_duplicates, quality_rules, secret_scan, source_mix, token_files
+from attrition.llm import benchmark_leaks, language_id, main_text, near_duplicates, quality_rules, secret_scan, source_mix, token_files, toxicity
 from attrition.llm.storage import read_table, save
 
 
@@ -62,3 +62,17 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer).documents()
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.train(pages))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of two thirds of them; the others show how good it is."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score(docs, model, {"doc_id": F.col("doc_id"), "held_out": fold(3) == 1})
