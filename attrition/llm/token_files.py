@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ from attrition.llm.storage import save, shared_folder
 
 END_ID = 1
 TOKENS_PER_BLOCK = 1 << 17
-CACHED_WORDS = 600_000
+CACHED_WORDS = 900_000
+TEXTS_AT_ONCE = 256
 _TOKENS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
 _BLOCKS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, payload binary, crc32 long"
 
@@ -49,36 +51,57 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        if text.isascii():
-            text = text.lower()
-        pieces = text.replace("\n", " ").split(" ")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, those of letters alone many at a time, told apart by the tokens that end a word."""
+        plain = [w for w in words if w.isalpha()]
+        other = [w for w in words if not w.isalpha()]
+        groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
+        for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(group) or ends[-1] != len(ids):
+                other += group
+                continue
+            raw, begin = ids.tobytes(), 0
+            for word, end in zip(group, (4 * ends).tolist(), strict=True):
+                self.known[word] = raw[begin:end]
+                begin = end
+        self.known.update(zip(other, [ids.tobytes() for ids in self._ids(other)], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
         known = self.known
-        missing = [w for w in set(pieces) if w not in known]
+        if len(known) > CACHED_WORDS:
+            known.clear()
+            known[""] = b""
+        missing = set().union(*split).difference(known)
         if missing:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                known[""] = b""
-                missing = list(set(pieces) - {""})
             # A final point or comma after a letter is always a token of its own.
-            marked = [w for w in missing if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()]
-            stems = {w[:-1] for w in marked} | (set(missing) - set(marked)) | {".", ","}
-            stems = [w for w in stems if w not in known]
-            known.update(zip(stems, self._ids(stems), strict=True))
+            marked = [w for w in missing if w[-1] in ".," and w[-2:-1].isalpha()]
+            stems = missing.difference(marked).union([w[:-1] for w in marked], ".,").difference(known)
+            self._learn(sorted(stems))
             for w in marked:
                 known[w] = known[w[:-1]] + known[w[-1]]
-        return b"".join(map(known.__getitem__, pieces))
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+
+
+@cache
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
 
 
 def _tokenized(path: str):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard = WordTokenizer(path), TaskContext.get().partitionId()
+        tokenizer, shard = _worker_tokenizer(path), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids, parts, block, first = [], [], 0, 0
 
@@ -91,13 +114,16 @@ def _tokenized(path: str):
 
         held = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                doc_ids.append(doc_id.as_py())
-                parts.append(tokenizer.encode(text.as_py() or "") + end)
-                held += len(parts[-1]) // 4
-                if held >= TOKENS_PER_BLOCK:
-                    yield flush()
-                    doc_ids, parts, block, first, held = [], [], block + 1, first + held, 0
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
+                encoded = tokenizer.encode([text or "" for text in rows.column(1).to_pylist()])
+                for doc_id, ids in zip(rows.column(0).to_pylist(), encoded, strict=True):
+                    doc_ids.append(doc_id)
+                    parts.append(ids + end)
+                    held += len(parts[-1]) // 4
+                    if held >= TOKENS_PER_BLOCK:
+                        yield flush()
+                        doc_ids, parts, block, first, held = [], [], block + 1, first + held, 0
         if parts:
             yield flush()
 
