@@ -140,10 +140,15 @@ class Both:
 
 
 class Adam:
-    """Updates parameter arrays in place."""
+    """Updates parameter arrays in place.
 
-    def __init__(self, params: dict[str, np.ndarray], rate: float = 0.01):
-        self.params, self.rate, self.steps = params, rate, 0
+    Arrays named in ``tables`` hold a row per word or the like. Their step
+    sizes lean on the table's largest gradient, so that rare words, which are
+    easily learned by heart, move less than those that keep recurring.
+    """
+
+    def __init__(self, params: dict[str, np.ndarray], rate: float = 0.01, tables: tuple[str, ...] = ()):
+        self.params, self.rate, self.steps, self.tables = params, rate, 0, tables
         self.mean = {k: np.zeros_like(v) for k, v in params.items()}
         self.square = {k: np.zeros_like(v) for k, v in params.items()}
 
@@ -153,5 +158,8 @@ class Adam:
         for name, grad in grads.items():
             mean, square = self.mean[name], self.square[name]
             mean += 0.1 * (grad - mean)
-            square += 0.001 * (grad * grad - square)
+            squared = grad * grad
+            if name in self.tables:
+                squared = np.sqrt(squared * squared.max())
+            square += 0.001 * (squared - square)
             self.params[name] -= (rate * mean / (np.sqrt(square) + 1e-7)).astype(np.float32)

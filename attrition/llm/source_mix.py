@@ -26,8 +26,8 @@ KEY_BINS = 1 << 12
 
 def quality_weight(text: Column) -> Column:
     """Between 0.1 and 1: the share of characters that aren't digits or markup signs."""
-    plain = F.char_length(F.regexp_replace(text, r"[0-9#*$%&|<>!]+", "")) / F.char_length(text)
-    return F.greatest(F.coalesce(plain, F.lit(0.1)), F.lit(0.1))
+    plain = F.char_length(F.regexp_replace(text, r"[0-9#*$%&|<>!]+", "")) 
+    return F.greatest(F.coalesce(F.try_divide(plain, F.char_length(text)), F.lit(0.1)), F.lit(0.1))
 
 
 def with_keys(docs: DataFrame, seed: int = 0) -> DataFrame:

@@ -123,7 +123,7 @@ class ToxicityModel:
 
     def fit(self, texts: list[str], labels: np.ndarray, seed: int = 4) -> None:
         """Learn from whole texts. Of a long text, WINDOWS_PER_TEXT random windows are read per epoch."""
-        rng, adam = np.random.default_rng(seed), Adam(self.params)
+        rng, adam = np.random.default_rng(seed), Adam(self.params, tables=("words", "strings"))
         encoded = [t.encode() for t in texts]
         offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
         w = Windows(np.frombuffer(b"".join(encoded), np.uint8), offsets)
