@@ -1,33 +1 @@
 """Column-level building blocks."""
-
-from attrition.functions.columns import (
-    DECIMAL_PATTERN,
-    clean_text,
-    decode_flag,
-    encode_label,
-    hash_bucket,
-    is_blank,
-    is_decimal_text,
-    missing_number,
-    normalize_name,
-    parse_decimal,
-    parse_decimal_filled,
-    present_number,
-    unit_uniform,
-)
-
-__all__ = [
-    "DECIMAL_PATTERN",
-    "clean_text",
-    "decode_flag",
-    "encode_label",
-    "hash_bucket",
-    "is_blank",
-    "is_decimal_text",
-    "missing_number",
-    "normalize_name",
-    "parse_decimal",
-    "parse_decimal_filled",
-    "present_number",
-    "unit_uniform",
-]

@@ -17,6 +17,7 @@ resolve any distribution, and all columns and ranks share each pass.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -155,8 +156,11 @@ def _refine(data: DataFrame, targets: list[_Target]) -> None:
     parts = []
     for (i, lo, hi), k in keys.items():
         v = F.col(f"v{i}")
-        scaled = (v["d"] - F.lit(float(lo[0]))) / F.lit(float(hi[0]) - float(lo[0])) * F.lit(float(BINS))
-        b = F.least(F.greatest(F.floor(scaled).cast("int"), F.lit(0)), F.lit(BINS - 1))
+        # Infinities have the outer bins to themselves; halves keep the width finite.
+        low, high = max(float(lo[0]), -sys.float_info.max) / 2, min(float(hi[0]), sys.float_info.max) / 2
+        scaled = F.floor((v["d"] / 2 - F.lit(low)) / F.lit(high - low) * F.lit(float(BINS - 2))).cast("int") + 1
+        inner = F.least(F.greatest(scaled, F.lit(1)), F.lit(BINS - 2))
+        b = F.when(v["d"] == float("-inf"), 0).when(v["d"] == float("inf"), BINS - 1).otherwise(inner)
         parts.append(F.when(_between(i, lo, hi), F.struct(F.lit(k).alias("k"), b.alias("b"), v.alias("v"))))
     hist = (
         data.select(F.explode(F.filter(F.array(*parts), lambda s: s.isNotNull())).alias("s"))
@@ -205,7 +209,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
             lo_r = math.floor(pos)
             hi_r = min(lo_r + 1, m - 1)
             a, b = float(stats[(c, lo_r)]), float(stats[(c, hi_r)])
-            vals.append(a + (pos - lo_r) * (b - a))
+            vals.append(a if a == b else a + (pos - lo_r) * (b - a))
         out[c] = vals
     return out
 

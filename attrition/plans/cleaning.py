@@ -216,8 +216,3 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files.write_parquet(written.where(F.size("reasons") == 0).drop("reasons"), f"{root}/bronze/valid_extract")
     files.write_parquet(written.where(F.size("reasons") > 0), f"{root}/quarantine/churn_extract")
     return written
-
-
-def published(spark: SparkSession, name: str) -> DataFrame:
-    """Current version of a table the jobs above published."""
-    return lake.read_current(spark, f"{tables.lake_root(spark)}/{name}")

@@ -95,7 +95,7 @@ def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_spark_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression and a small forest on one random hold-out."""
-    rows = split.split_random(silver_rows(tables.extract(spark, data_dir)), 0.2, seed=42)
+    rows = split.split_random(silver_for_training(spark, data_dir), 0.2, seed=42)
     rows = models.stable(rows)
     train = rows.where(F.col("split") == "train")
     prep, scales = notebook_prep(train)

@@ -13,6 +13,7 @@ id that is already committed is skipped, which makes replays idempotent.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -27,18 +28,25 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def _create_marker(spark: SparkSession, path: str, content: str) -> bool:
-    """Atomically create a small file; False when it already exists."""
+    """Create a small file whole or not at all; False when it already exists.
+
+    The content is written beside the table's commits and then renamed, so a
+    stop in between leaves no readable commit. Any other failure raises.
+    """
     fs, hpath = _jvm_path(spark, path)
     if fs.exists(hpath):
         return False
-    try:
-        out = fs.create(hpath, False)
-    except Exception:  # another writer created it first
-        return False
+    _, pending = _jvm_path(spark, f"{os.path.dirname(os.path.dirname(path))}/_pending/{uuid.uuid4().hex}")
+    out = fs.create(pending, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    fs.mkdirs(hpath.getParent())
+    if not fs.rename(pending, hpath):
+        if fs.exists(hpath):  # another writer was first
+            return False
+        raise OSError(f"could not commit {path}")
     return True
 
 
@@ -85,7 +93,8 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(data)
-    _create_marker(spark, f"{table}/_commits/{version}", data)
+    if not _create_marker(spark, f"{table}/_commits/{version}", data):
+        raise OSError(f"version {version} of {table} was committed by another writer")
     return data
 
 

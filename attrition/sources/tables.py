@@ -91,18 +91,20 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root of the bronze, silver and gold folders of this application.
+    """Root of the bronze, silver and gold folders, the same for every application.
 
-    ``spark.attrition.lake`` names it; otherwise it lies in the checkpoint
-    folder, which a cluster keeps on shared storage.
+    ``spark.attrition.lake`` names it; otherwise it lies beside the
+    applications' own checkpoint folders, which a cluster keeps on shared storage.
     """
     configured = spark.conf.get("spark.attrition.lake", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/lake"
+    return os.path.dirname(checkpoint_root(spark).rstrip("/")) + "/lake"

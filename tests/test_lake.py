@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from attrition.sources import files, lake
+import os
+
+import pytest
+
+from attrition.sources import files, lake, tables
 
 
 def test_rerun_replaces(spark, tmp_path):
@@ -31,3 +35,21 @@ def test_bronze_csv_keeps_values(spark, tmp_path):
     back = files.read_csv_table(spark, table, schema=df.schema)
     norm = lambda rs: sorted((a, b, "nan" if c != c else c) for a, b, c in map(tuple, rs))
     assert norm(back.collect()) == norm(df.collect())
+
+
+def test_interrupted_commit_leaves_the_old_version(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    lake.write_version(spark.range(3).toDF("x"), table)
+
+    def stop(*_):
+        raise OSError("stopped before the commit")
+
+    monkeypatch.setattr(lake, "_create_marker", stop)
+    with pytest.raises(OSError):
+        lake.write_version(spark.range(5).toDF("x"), table)
+    assert lake.read_current(spark, table).count() == 3
+
+
+def test_lake_root_does_not_depend_on_the_application(spark):
+    own = spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert tables.lake_root(spark) == f"{os.path.dirname(own)}/lake"

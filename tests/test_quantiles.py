@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 from hypothesis import given, settings, strategies as st
 
 from attrition.operators import quantiles as Q
@@ -45,3 +46,10 @@ def test_approx_within_rank_error(spark):
         lo = np.searchsorted(s, v, "left")
         hi = np.searchsorted(s, v, "right")
         assert lo - 0.05 * len(s) <= p * len(s) <= hi + 0.05 * len(s)
+
+
+def test_infinities_do_not_stall_the_search(spark):
+    values = F.when(F.col("id") == 0, float("inf")).when(F.col("id") == 1, float("-inf")).otherwise(F.col("id").cast("double"))
+    got = Q.exact_quantiles(spark.range(60_002).select(values.alias("x")), ["x"], [0.25, 0.5, 0.75])["x"]
+    # Sorted: -inf, 2, 3, ..., 60001, inf.
+    assert got == [15001.25, 30001.5, 45001.75]
