@@ -118,7 +118,7 @@ def latest_run(runs: DataFrame, model_name: str) -> DataFrame:
 
 def at_risk_customers(preds: DataFrame, run: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` not-yet-churned customers with the highest probability."""
-    rows = distinct_predictions(preds).join(F.broadcast(run), "run_id").where(F.col("churn") == 0)
+    rows = distinct_predictions(preds.where(F.col("churn") == 0).join(F.broadcast(run), "run_id"))
     per_customer = rows.groupBy("customerid").agg(
         F.max("probability").alias("probability"), F.count("*").alias("lines")
     )

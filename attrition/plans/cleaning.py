@@ -184,6 +184,20 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_bronze_table(raw, f"{tables.lake_root(spark)}/bronze/churn_extract")
 
 
+def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV export with every column as delivered text."""
+    table = f"{tables.lake_root(spark)}/bronze/churn_extract_text"
+    files.land_csv(tables.extract(spark, data_dir), table)
+    return files.read_csv_table(spark, table)
+
+
+def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV export with column types found from its values."""
+    table = f"{tables.lake_root(spark)}/bronze/churn_extract_inferred"
+    files.land_csv(tables.extract(spark, data_dir), table)
+    return files.read_csv_table(spark, table, infer=True)
+
+
 # ---- validation ---------------------------------------------------------
 
 RULES = {

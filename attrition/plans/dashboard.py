@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.functions import columns as C
-from attrition.operators import gold, metrics
+from attrition.operators import gold, joins, metrics
 from attrition.sources import files, tables
 
 BREAKDOWN = {
@@ -123,7 +123,8 @@ def _preds(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall, precision and confusion cells of each production run."""
     runs = tables.model_runs(spark, data_dir).where(F.col("model_name") == PRODUCTION_MODEL).select("run_id", "trained_at")
-    cells = metrics.confusion_counts(_preds(spark, data_dir), "run_id", "churn", "churn_prediction")
+    published = tables.predictions(spark, data_dir).join(runs, "run_id", "left_semi")
+    cells = metrics.confusion_counts(gold.distinct_predictions(published), "run_id", "churn", "churn_prediction")
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return runs.join(cells, "run_id").select(
         "run_id", "trained_at", "tp", "fp", "fn", "tn",
@@ -136,19 +137,20 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and precision per run by the customer's contract type.
 
-    A customer takes the least non-NULL contract of its export rows; the
-    per-customer table is an aggregate, so the large prediction side joins a
-    table with one row per customer.
+    A customer takes the least non-NULL contract of its export rows.
+    Predictions are counted per run and customer before the join, so a
+    customer with very many lines brings one row per run to it.
     """
     extract = tables.extract(spark, data_dir)
     contract = extract.groupBy(F.col("customerID").alias("customerid")).agg(F.min("Contract").alias("contract"))
-    rows = _preds(spark, data_dir).join(contract, "customerid", "left")
-    cells = rows.groupBy("run_id", "contract").agg(
+    per_customer = _preds(spark, data_dir).groupBy("run_id", "customerid").agg(
         F.count("*").alias("rows"),
         F.count_if((F.col("churn") == 1) & (F.col("churn_prediction") == 1)).alias("tp"),
         F.count_if((F.col("churn") == 1) & (F.col("churn_prediction") == 0)).alias("fn"),
         F.count_if((F.col("churn") == 0) & (F.col("churn_prediction") == 1)).alias("fp"),
     )
+    joined = per_customer.join(contract, "customerid", "left")
+    cells = joined.groupBy("run_id", "contract").agg(*[F.sum(c).alias(c) for c in ("rows", "tp", "fn", "fp")])
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return cells.select(
         "run_id", "contract", "rows", "tp", "fn", "fp",
@@ -209,7 +211,8 @@ def enriched_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     attrs = gold.one_row_per_customer(
         tables.extract(spark, data_dir), "customerID", ["Contract", "InternetService", "PaymentMethod", "tenure", "MonthlyCharges"]
     )
-    return _preds(spark, data_dir).join(attrs, "customerid").select(
+    common = joins.common_keys(tables.predictions(spark, data_dir), "customerid")
+    return joins.join_lookup(_preds(spark, data_dir), attrs, "customerid", common).select(
         "run_id", "customerid", "churn", "probability", "churn_prediction",
         "contract", "internetservice", "paymentmethod", "tenure", "monthlycharges",
     )
