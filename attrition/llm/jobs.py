@@ -73,6 +73,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of two thirds of them; the others show how good it is."""
     docs = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(fold(3) != 1).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(fold(3) != 1))
     return toxicity.score(docs, model, {"doc_id": F.col("doc_id"), "held_out": fold(3) == 1})

@@ -141,16 +141,20 @@ class ToxicityModel:
                 adam.step(self._learn(w, pick, labels[batch][owner]))
 
 
-def train(docs: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """A model of ``docs`` (doc_id, text, toxic 0 or 1), from at most about ``texts_per_class`` texts of each label.
+def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
+    """A model of ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1), from at most about ``texts_per_class`` texts of each label.
 
-    The texts are chosen by a hash of their doc_id. Rows without text or label are ignored.
+    The texts are chosen by a hash of their doc_id, before the join, so that no
+    other text is moved. Rows without text or label are ignored. A document
+    with both labels is toxic, and of several texts with one doc_id the least counts.
     """
-    docs = docs.where("text is not null and toxic in (0, 1)")
-    counts = dict(docs.groupBy("toxic").count().collect())
+    labels = labels.where("toxic in (0, 1)")
+    counts = dict(labels.groupBy("toxic").count().collect())
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, texts_per_class / max(counts.get(1, 0), 1)).otherwise(texts_per_class / max(counts.get(0, 0), 1))
-    rows = sorted(docs.where(draw < share).select("doc_id", "text", "toxic").collect())
+    chosen = labels.where(draw < share).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = sorted(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
     model = ToxicityModel()
     if rows:
         labels = np.array([row.toxic for row in rows])
