@@ -216,16 +216,21 @@ def file_licenses(files: DataFrame) -> DataFrame:
     title and text of a licence file or the leading comment, and these before
     notices elsewhere; then the closest does. A null text has no notice, and a
     null path no directory.
+
+    A licence file whose licence is unknown leaves the files below it without
+    one. A licence file itself never inherits.
     """
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     keyed = files.select("doc_id", "path", "text", folder.alias("folder"), F.element_at(parts, -1).alias("name"))
-    keyed = keyed.withColumn("file_key", F.xxhash64("doc_id", "path", "text"))
+    holds = F.coalesce(F.rlike("name", F.lit(LICENSE_FILE)), F.lit(False))
+    keyed = keyed.withColumns({"file_key": F.xxhash64("doc_id", "path", "text"), "holds": holds, "filled": F.rlike("text", F.lit(r"\S"))})
     own = save(own_licenses(keyed.select("file_key", "name", "text")), "own-licenses")
     placed = save(keyed.drop("text").join(own, "file_key", "left"), "placed-files")
 
-    holders = placed.where(F.col("own").isNotNull() & F.rlike("name", F.lit(LICENSE_FILE))).groupBy("folder")
-    holders = holders.agg(F.min(F.struct((-F.col("own_cosine")).alias("far"), F.col("own").alias("license"))).alias("held"))
+    # A licence file of unknown licence holds too, with a null, but gives way to a known one beside it.
+    held = F.struct(F.col("own").isNull().alias("unknown"), (-F.col("own_cosine")).alias("far"), F.col("own").alias("license"))
+    holders = placed.where("holds and filled").groupBy("folder").agg(F.min(held).alias("held"))
     holders = save(holders.withColumnRenamed("folder", "above"), "license-folders")
     # Each distinct directory looks for its nearest holder once, whatever number of files it has.
     steps = F.split("folder", "/")
@@ -233,11 +238,11 @@ def file_licenses(files: DataFrame) -> DataFrame:
     climb = folders.select("folder", F.posexplode(F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))))
     nearest = climb.toDF("folder", "depth", "above").join(holders, "above").groupBy("folder").agg(F.max_by("held", "depth").alias("held"))
     nearest = save(nearest, "inherited-licenses")
-    joined = placed.join(nearest, "folder", "left")
+    joined = placed.join(nearest, "folder", "left").withColumn("held", F.when(~F.col("holds"), F.col("held")))
     return joined.select(
         "doc_id",
         "path",
         F.coalesce("own", "held.license").alias("license"),
         F.coalesce("own_cosine", -F.col("held.far")).alias("cosine"),
-        F.when(F.col("own").isNotNull(), "file").when(F.col("held").isNotNull(), "directory").alias("origin"),
+        F.when(F.col("own").isNotNull(), "file").when(F.col("held.license").isNotNull(), "directory").alias("origin"),
     )
