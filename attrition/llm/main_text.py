@@ -33,6 +33,8 @@ INLINE = frozenset(
 # Tags without an end tag, and tags whose content is never text of the page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("button head iframe noscript object option script select style svg template textarea title".split())
+# All that can stand in a head; anything else begins the body, as </head> and <body> may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # What a page calls the parts around and inside its article.
 MAIN_TAGS = frozenset(["article", "main"])
 OTHER_TAGS = frozenset(["nav", "footer", "aside", "form", "dialog", "menu"])
@@ -60,7 +62,12 @@ class _Blocks(HTMLParser):
             self.blocks.append((tuple(label for _, label in self.open), text))
         self.text = []
 
+    def in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (tag not in HEAD_TAGS and self.in_head()):
+            self.handle_endtag("head")
         if tag == "br":
             self.text.append(" ")
         if tag in INLINE:
@@ -85,6 +92,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             self.text.append(data)
 
