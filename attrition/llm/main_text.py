@@ -107,12 +107,22 @@ def text_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     return parser.blocks
 
 
+def marked_as_other(path: tuple[str, ...]) -> bool:
+    """Whether the page's own markup puts a block into a part around its article.
+
+    The names of html and body tell how the whole page is laid out, not what a block is.
+    """
+    parts = [(label.partition(" ")[0], label) for label in path]
+    return any(tag in OTHER_TAGS or (tag not in ("html", "body") and OTHER_NAMES.search(label)) for tag, label in parts)
+
+
 def marked_as_main(path: tuple[str, ...]) -> bool:
     """Whether the page's own markup puts a block into its article."""
-    tags = [label.partition(" ")[0] for label in path]
-    inside = max((i for i, tag in enumerate(tags) if tag in MAIN_TAGS), default=-1)
-    around = any(tag in OTHER_TAGS or OTHER_NAMES.search(label) for tag, label in zip(tags, path, strict=True))
-    return inside >= 0 and not around
+    return any(label.partition(" ")[0] in MAIN_TAGS for label in path) and not marked_as_other(path)
+
+
+def marks_its_article(page: list[tuple[tuple[str, ...], str]]) -> bool:
+    return any(marked_as_main(path) for path, _ in page)
 
 
 def _slot(label: str) -> int:
@@ -151,7 +161,10 @@ class _Pages:
 
 
 class BlockLabeller:
+    """Tells article text from other blocks. One that found no page to learn from takes all that isn't marked as another part."""
+
     def __init__(self, seed: int = 6):
+        self.learned = False
         rng = np.random.default_rng(seed)
         self.recurrent = Both(Lstm, 2 * VECTOR, STATE, rng)
         self.params = self.recurrent.params | {
@@ -172,13 +185,16 @@ class BlockLabeller:
 
     def main_blocks(self, pages: list) -> list[list[bool]]:
         """For every block of every page whether it is article text."""
+        if not self.learned:
+            return [[not marked_as_other(path) for path, _ in page] for page in pages]
         p = _Pages(pages)
         chosen = self._forward(p)[0] > 0
         return [chosen[: len(page), i].tolist() for i, page in enumerate(pages)]
 
     def fit(self, pages: list, seed: int = 8) -> None:
         """Learn from pages with at least one block that is marked as article text."""
-        pages = [p for p in pages if any(marked_as_main(path) for path, _ in p)]
+        pages = [p for p in pages if marks_its_article(p)]
+        self.learned = self.learned or bool(pages)
         rng, adam = np.random.default_rng(seed), Adam(self.params)
         for _ in range(EPOCHS if pages else 0):
             for batch in np.array_split(rng.permutation(len(pages)), -(-len(pages) // PAGES_PER_STEP)):
@@ -199,11 +215,22 @@ class BlockLabeller:
                 adam.step(grads)
 
 
+def _marked_pages(pages: DataFrame) -> DataFrame:
+    """The rows of ``pages`` (page_id, html) whose markup names article text."""
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([marks_its_article(text_blocks(html.as_py())) for html in batch.column("html")], pa.bool_()))
+
+    tags = "|".join(sorted(MAIN_TAGS))
+    return pages.where(F.rlike("html", F.lit(rf"(?i)<({tags})[\s/>]"))).mapInArrow(marked, pages.schema)
+
+
 def train(pages: DataFrame, n_pages: int = TRAINING_PAGES) -> BlockLabeller:
-    """A labeller of about ``n_pages`` of ``pages`` (page_id, html), chosen by a hash of the page_id."""
-    pages = pages.where("html is not null")
+    """A labeller of about ``n_pages`` of the ``pages`` (page_id, html) that mark their article, chosen by a hash of the page_id."""
+    pages = pages.select("page_id", F.col("html").cast("string").alias("html"))
     draw = F.pmod(F.xxhash64(F.lit("main text"), "page_id"), F.lit(1_000_000)) / 1_000_000
-    rows = pages.where(draw < n_pages / max(pages.count(), 1)).select("page_id", "html").collect()
+    rows = _marked_pages(pages.where(draw < n_pages / max(_marked_pages(pages).count(), 1))).collect()
     model = BlockLabeller()
     model.fit([text_blocks(row.html) for row in sorted(rows, key=lambda r: (r.page_id is None, r.page_id, r.html))])
     return model
@@ -214,6 +241,8 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 
     White space inside a block is one space and character references are
     decoded. A null or empty page, or one without article text, gives an empty text.
+    Where no page of the training table marks its article, a page's text is all
+    that its markup doesn't put into a menu, footer or other part around it.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
     source = pages.select("page_id", "url", F.col("html").cast("string").alias("html"))
