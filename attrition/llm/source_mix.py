@@ -4,7 +4,9 @@ Each source gets a budget of words. A budget above the source's size is first
 spent on complete epochs; what is left picks documents in the order of their
 Efraimidis-Spirakis keys, which are exponential random numbers divided by the
 document's quality weight, until the running total of words reaches the budget.
-The last document picked is cut there, so a source meets its budget exactly.
+The last document picked is taken whole or not at all, whichever is nearer to
+the budget. Only where that would miss the source's target by more than
+MOST_MISSED of it, as in a small source, the document is cut to meet the budget.
 
 No source is sorted as a whole. Keys fall into ordered bins, the words per
 source and bin are summed, and only the one bin of each source in which its
@@ -22,6 +24,7 @@ from attrition.llm.text import count_words, first_words
 CYCLE_WEIGHTS = (5, 2, 1)
 TOTAL_EPOCHS, MAX_EPOCHS = 1.5, 2.0
 KEY_BINS = 1 << 12
+MOST_MISSED = 1e-4
 
 
 def quality_weight(text: Column) -> Column:
@@ -95,7 +98,10 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     whole = placed.where("bin <> last_bin").withColumn("extra", F.when(F.expr("bin < last_bin"), F.col("size")).otherwise(0))
     order = Window.partitionBy("source").orderBy(F.desc("draw"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     left = F.col("budget") - F.col("before") - (F.sum("size").over(order) - F.col("size"))
-    edge = placed.where("bin = last_bin").withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), left)))
+    over = F.col("size") - left
+    last_one = F.when(F.least(left, over) > MOST_MISSED * F.col("target"), left).when(over <= left, F.col("size")).otherwise(0)
+    extra = F.when(left <= 0, 0).when(over <= 0, F.col("size")).otherwise(last_one)
+    edge = placed.where("bin = last_bin").withColumn("extra", extra)
     taken = (F.col("epochs") * F.col("size") + F.col("extra")).cast("long")
     return (
         whole.unionByName(edge)
@@ -107,7 +113,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def mixed_texts(docs: DataFrame) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated as often as it is taken, same columns.
 
-    The copy in which a source's budget runs out is cut after its last word.
+    Where a source's last document has to be cut, it ends after its last word taken.
     """
     names = docs.columns
     row = F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")
