@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import benchmark_leaks, language_id, main_text, near_duplicates, quality_rules, secret_scan, source_mix, token_files, toxicity
+from attrition.llm import benchmark_leaks, byte_pairs, language_id, lexical_search, main_text, near_duplicates, phrases
+from attrition.llm import quality_rules, secret_scan, source_mix, token_files, toxicity
 from attrition.llm.storage import read_table, save
 
 
@@ -75,3 +76,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(fold(3) != 1))
     return toxicity.score(docs, model, {"doc_id": F.col("doc_id"), "held_out": fold(3) == 1})
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, and digests of its byte-pair ids and of what they decode to.
+
+    The ranks are ``byte_bpe_multi_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most telling phrases of two and three words."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
