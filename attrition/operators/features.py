@@ -1,23 +1,24 @@
 """Feature selection, category indexing, one-hot blocks, scaling, assembling.
 
-Features are plain ``array<double>`` columns built from Spark expressions,
-so every slot is visible to SQL and to tests; ``to_vector`` hands them to
-Spark ML. Fitting reads only small statistics back to the driver: a
-vocabulary per categorical column (bounded by ``MAX_CATEGORIES``) and a mean
-and standard deviation per numeric column.
+Feature steps are Spark ML stages: an indexer and one-hot encoder for text
+columns, ``NumberScaler`` for numeric ones, and an assembler. Together with a
+classifier they form one pipeline that can be saved and loaded. One-hot blocks
+stay sparse vectors, so a column may have as many values as its indexer can
+hold; ``slots`` shows the features as a plain array where a table needs one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.ml.functions import array_to_vector
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_CATEGORIES = 10_000
-
 # Column choices of the three feature presets, over silver column names.
 PRODUCTION_EXCLUDED_STRINGS = [
     "customerid", "gender", "partner", "dependents", "phoneservice", "multiplelines",
@@ -71,134 +72,108 @@ def value_index(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
-def fit_vocabulary(df: DataFrame, columns: list[str], order: str = "alphabet") -> dict[str, list[str]]:
-    """Distinct non-NULL values per column, sorted by code point or by frequency."""
-    entries = ", ".join(f"'{c}', `{c}`" for c in columns)
-    long = df.selectExpr(f"stack({len(columns)}, {entries}) as (column_name, value)").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
-    sizes = counts.groupBy("column_name").count().collect()
-    for row in sizes:
-        if row["count"] > MAX_CATEGORIES:
-            raise ValueError(f"{row['column_name']} has {row['count']} distinct values; too many for one-hot slots")
-    vocab: dict[str, list[tuple[str, int]]] = {c: [] for c in columns}
-    for row in counts.collect():
-        vocab[row["column_name"]].append((row["value"], row["rows"]))
-    out = {}
-    for c, vals in vocab.items():
-        if order == "alphabet":
-            out[c] = sorted(v for v, _ in vals)
-        elif order == "frequency":
-            out[c] = [v for v, _ in sorted(vals, key=lambda x: (-x[1], _code_points(x[0])))]
-        else:
-            raise ValueError(f"unknown order {order!r}")
-        if order == "alphabet":
-            out[c] = sorted(out[c], key=_code_points)
-    return out
+class _ScalerParams(HasInputCols, HasOutputCols):
+    centre = Param(Params._dummy(), "centre", "subtract the mean and divide by the population deviation", TypeConverters.toBoolean)
+    fill = Param(Params._dummy(), "fill", "put the mean in place of NULL and NaN", TypeConverters.toBoolean)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(centre=True, fill=False)
+
 
+class NumberScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Numeric columns as doubles, standardized if ``centre``, gaps filled with the mean if ``fill``.
+
+    Means and deviations skip NULL and NaN. A column whose values are all equal
+    becomes 0.0 when centred. A column without any value counts as 0 throughout.
+    """
 
-def _code_points(s: str) -> bytes:
-    # Spark compares strings by their UTF-8 bytes, which orders by code point
-    return s.encode("utf-8")
+    @keyword_only
+    def __init__(self, *, inputCols=None, outputCols=None, centre=True, fill=False):
+        super().__init__()
+        self._set(**self._input_kwargs)
 
+    def _fit(self, df: DataFrame) -> NumberScalerModel:
+        aggregates = []
+        for c in self.getInputCols():
+            value = F.nanvl(F.col(c).cast("double"), F.lit(None))
+            aggregates += [F.avg(value), F.stddev_pop(value)]
+        row = [x or 0.0 for x in df.agg(*aggregates).first()] if aggregates else []
+        return self._copyValues(NumberScalerModel(means=row[::2], deviations=row[1::2]))
 
-def one_hot(column: str | Column, vocabulary: list[str]) -> Column:
-    """An array with 1.0 at the value's slot; NULL or unseen values give zeros."""
-    x = F.col(column) if isinstance(column, str) else column
-    if not vocabulary:
-        return F.array().cast("array<double>")
-    return F.array(*[F.when(x == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocabulary])
 
+class NumberScalerModel(Model, _ScalerParams, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted ``NumberScaler``."""
 
-@dataclass
-class Preprocessor:
-    """One-hot blocks for categoricals, then numerics, optionally standardized.
+    means = Param(Params._dummy(), "means", "mean of each column", TypeConverters.toListFloat)
+    deviations = Param(Params._dummy(), "deviations", "population standard deviation of each column", TypeConverters.toListFloat)
 
-    ``fit`` learns vocabularies (code-point order) and, when ``standardize``,
-    each numeric column's mean and population standard deviation, skipping
-    NULL and NaN. ``impute`` replaces a missing numeric (after scaling) with
-    0.0, the standardized mean, so models see no NULL or NaN; without it the
-    gaps are kept.
+    @keyword_only
+    def __init__(self, *, means=None, deviations=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        scaled = {}
+        fitted = zip(self.getInputCols(), self.getOutputCols(), self.getOrDefault("means"), self.getOrDefault("deviations"), strict=True)
+        for source, out, mean, deviation in fitted:
+            x = F.col(source).cast("double")
+            if self.getOrDefault("fill"):
+                x = F.coalesce(F.nanvl(x, F.lit(None)), F.lit(mean))
+            if self.getOrDefault("centre"):
+                x = (x - mean) / deviation if deviation else x * 0.0
+            scaled[out] = x
+        return df.withColumns(scaled)
+
+
+def one_hot_stages(columns: list[str], order: str = "alphabetAsc") -> list:
+    """Sparse one-hot blocks ``<column>_hot``, slots in ``order``; NULL and unseen values give zeros.
+
+    The indexer puts those in a slot of their own behind the others, which the encoder drops.
     """
+    if not columns:
+        return []
+    indexed = [f"{c}_index" for c in columns]
+    return [
+        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep", stringOrderType=order),
+        OneHotEncoder(inputCols=indexed, outputCols=[f"{c}_hot" for c in columns]),
+    ]
 
-    categorical: list[str]
-    numeric: list[str]
-    standardize: bool = False
-    impute: bool = False
-    vocab: dict[str, list[str]] = field(default_factory=dict)
-    means: dict[str, float] = field(default_factory=dict)
-    stds: dict[str, float] = field(default_factory=dict)
-
-    def fit(self, df: DataFrame) -> "Preprocessor":
-        self.vocab = fit_vocabulary(df, self.categorical) if self.categorical else {}
-        if self.numeric:
-            aggs = []
-            for i, c in enumerate(self.numeric):
-                v = F.col(c).cast("double")
-                v = F.when(~F.isnan(v), v)
-                aggs += [F.avg(v).alias(f"m{i}"), F.stddev_pop(v).alias(f"s{i}")]
-            row = df.agg(*aggs).collect()[0]
-            self.means = {c: row[f"m{i}"] for i, c in enumerate(self.numeric)}
-            self.stds = {c: row[f"s{i}"] for i, c in enumerate(self.numeric)}
-        return self
-
-    @property
-    def slot_names(self) -> list[str]:
-        names = [f"{c}={v}" for c in self.categorical for v in self.vocab.get(c, [])]
-        return names + list(self.numeric)
-
-    @property
-    def slot_columns(self) -> list[str]:
-        return [c for c in self.categorical for _ in self.vocab.get(c, [])] + list(self.numeric)
-
-    def numeric_expr(self, c: str) -> Column:
-        x = F.col(c).cast("double")
-        if self.standardize:
-            mean, sd = self.means.get(c), self.stds.get(c)
-            if mean is None:
-                x = F.when(F.isnan(x), x).otherwise(F.lit(None).cast("double"))
-            elif not sd:
-                x = F.when(x.isNull() | F.isnan(x), x).otherwise(F.lit(0.0))
-            else:
-                x = (x - F.lit(mean)) / F.lit(sd)
-        if self.impute:
-            x = F.when(x.isNull() | F.isnan(x), F.lit(0.0)).otherwise(x)
-        return x
-
-    def features(self) -> Column:
-        blocks = [one_hot(c, self.vocab.get(c, [])) for c in self.categorical]
-        nums = F.array(*[self.numeric_expr(c) for c in self.numeric]) if self.numeric else None
-        parts = blocks + ([nums] if nums is not None else [])
-        if not parts:
-            return F.array().cast("array<double>")
-        return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-    def transform(self, df: DataFrame, out: str = "features") -> DataFrame:
-        return df.withColumn(out, self.features())
-
-
-def slot_std(df: DataFrame, features: str, width: int) -> list[float | None]:
-    """Sample standard deviation of every slot, skipping NULL and NaN, in one pass."""
-    aggs = []
-    for i in range(width):
-        v = F.col(features)[i]
-        aggs.append(F.stddev_samp(F.when(~F.isnan(v), v)).alias(f"s{i}"))
-    row = df.agg(*aggs).collect()[0]
-    return [row[f"s{i}"] for i in range(width)]
 
+def encoder(categorical: list[str], numeric: list[str], centre: bool = False, fill: bool = False) -> Pipeline:
+    """One-hot blocks ``<column>_hot`` and numbers ``<column>_number``."""
+    numbers = NumberScaler(inputCols=numeric, outputCols=[f"{c}_number" for c in numeric], centre=centre, fill=fill)
+    return Pipeline(stages=[*one_hot_stages(categorical), numbers])
 
-def scale_by(features: str, scales: list[float | None]) -> Column:
-    """Divide each slot by its scale; 0.0 where the scale is 0 or unknown."""
-    factors = F.array(*[F.lit(float(s) if s else 0.0) for s in scales])
-    return F.zip_with(
-        F.col(features),
-        factors,
-        lambda x, s: F.when(x.isNull() | F.isnan(x), x).when(s == 0, F.lit(0.0)).otherwise(x / s),
-    )
 
+def feature_pipeline(categorical: list[str], numeric: list[str], unit_variance: bool = False) -> Pipeline:
+    """A ``features`` vector for learners: one-hot blocks in order, then the numbers, without gaps.
 
-def to_vector(features: str | Column) -> Column:
-    x = F.col(features) if isinstance(features, str) else features
-    return array_to_vector(x)
+    The numbers are standardized; with ``unit_variance`` every slot is instead
+    divided by its sample standard deviation, and nothing is subtracted.
+    """
+    inputs = [f"{c}_hot" for c in categorical] + [f"{c}_number" for c in numeric]
+    stages = encoder(categorical, numeric, centre=not unit_variance, fill=True).getStages()
+    if not unit_variance:
+        return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="features")])
+    return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="assembled"), StandardScaler(inputCol="assembled", outputCol="features")])
+
+
+def slot_sources(fitted: PipelineModel) -> list[tuple[str, str]]:
+    """(slot name, source column) of every feature slot, in order: ``column=value`` or the numeric column."""
+    slots = []
+    for stage in fitted.stages:
+        if isinstance(stage, StringIndexerModel):
+            for column, labels in zip(stage.getInputCols(), stage.labelsArray, strict=True):
+                slots += [(f"{column}={label}", column) for label in labels]
+        elif isinstance(stage, NumberScalerModel):
+            slots += [(c, c) for c in stage.getInputCols()]
+    return slots
+
+
+def slots(categorical: list[str], numeric: list[str]) -> Column:
+    """The columns that ``encoder`` made as one array, in which a missing number stays missing."""
+    return F.concat(*[vector_to_array(f"{c}_hot") for c in categorical], F.array(*[f"{c}_number" for c in numeric]))
 
 
 def zscore(df: DataFrame, columns: dict[str, str]) -> dict[str, Column]:

@@ -1,21 +1,21 @@
 """Churn classifiers on Spark ML, fitted and applied without leaving Spark.
 
-Features arrive as ``array<double>`` columns and are turned into ML vectors
-right before fitting; predictions come back as a churn probability column.
-Training frames are checkpointed first because tree learners scan them once
-per iteration.
+A fitted model is one pipeline from cleaned customer rows to a churn
+probability: encoders, scaler and classifier, saved and loaded together.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.operators.features import to_vector
+from attrition.operators import smote
 from attrition.sources.tables import checkpoint_root
 
 # Spark's trees are limited to depth 30; "unbounded" trees use that limit.
@@ -28,7 +28,7 @@ class ModelSpec:
     params: dict
 
     def estimator(self, label: str, weight: str | None = None):
-        common = {"featuresCol": "_vec", "labelCol": label}
+        common = {"featuresCol": "features", "labelCol": label}
         if weight:
             common["weightCol"] = weight
         if self.kind == "logistic":
@@ -62,35 +62,48 @@ def l2_logistic(rows: int, c: float = 1.0) -> ModelSpec:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Checkpoint a frame that an iterative learner will scan many times.
+    """Checkpoint a frame that later steps scan many times.
 
-    Each learner iteration waits for its slowest task, so a frame with fewer
-    partitions than the cluster has cores, or one dominated by a single large
-    input split, is spread evenly over the cores first.
+    Rows are dealt evenly over ``spark.sql.shuffle.partitions``, because an
+    iterative learner waits for its largest partition in every iteration.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    fixed = df.checkpoint(eager=True)
-    cores = spark.sparkContext.defaultParallelism
-    sizes = [r["count"] for r in fixed.groupBy(F.spark_partition_id()).count().collect()]
-    parts = len(sizes)
-    mean = sum(sizes) / parts if parts else 0
-    if parts and (parts < cores or max(sizes) > 2 * mean):
-        fixed = fixed.repartition(max(cores, parts)).checkpoint(eager=True)
-    return fixed
-
-
-def fit(train: DataFrame, spec: ModelSpec, label: str = "churn", features: str = "features", weight: str | None = None):
-    data = train.select(to_vector(features).alias("_vec"), F.col(label).cast("double").alias(label), *([weight] if weight else []))
-    return spec.estimator(label, weight).fit(stable(data))
-
-
-def score(model, df: DataFrame, features: str = "features", keep: list[str] | None = None) -> DataFrame:
-    """``probability`` of churn = 1 and the more probable class as ``prediction``."""
-    cols = keep if keep is not None else [c for c in df.columns if c != features]
-    scored = model.transform(df.select(*cols, to_vector(features).alias("_vec")))
-    return scored.select(
-        *cols,
+    checkpoint_root(df.sparkSession)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts).checkpoint(eager=True)
+
+
+def balanced(encoded: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """(churn, features) with synthetic minority rows, ready for any learner."""
+    rows = encoded.select("churn", vector_to_array("features").alias("features"))
+    out = smote.smote(rows, "churn", "features", k, seed)
+    return stable(out.select("churn", array_to_vector("features").alias("features")))
+
+
+def fit(train: DataFrame, spec: ModelSpec, label: str = "churn", weight: str | None = None):
+    """Fit a classifier on the ``features`` vectors of ``train``.
+
+    A logistic model just fitted holds on to its training table and through it to
+    the session, which can't be sent to executors once it has observed a write.
+    The model read back from disk doesn't.
+    """
+    data = train.select("features", F.col(label).cast("double").alias(label), *([weight] if weight else []))
+    model = spec.estimator(label, weight).fit(data)
+    if spec.kind != "logistic":
+        return model
+    path = f"{checkpoint_root(train.sparkSession)}/models/{uuid.uuid4().hex}"
+    model.write().save(path)
+    return type(model).load(path)
+
+
+def joined(steps: PipelineModel, classifier) -> PipelineModel:
+    """Feature steps and the classifier fitted on their output as one pipeline."""
+    return PipelineModel([*steps.stages, classifier])
+
+
+def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the ``probability`` of churn = 1 and the more probable class as ``prediction``."""
+    return model.transform(rows).select(
+        *keep,
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("int").alias("prediction"),
     )

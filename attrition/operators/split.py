@@ -65,13 +65,13 @@ def split_exact(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> Da
     rank ``ceil(test_fraction * n) - 1``, found by distributed selection (a
     few histogram passes), so no global sort or single-task rank is needed.
     """
-    cols = df.columns
-    # scanned once per selection pass, so kept (memory, then disk) meanwhile
-    keyed = with_copy_number(df).withColumn("_h", row_hash(cols, seed)).persist()
-    n = keyed.count()
-    target = math.ceil(test_fraction * n - 1e-9)
-    if target <= 0:
-        return keyed.withColumn("split", F.lit("train")).drop("_copy", "_h")
-    _, stats = order_statistics(keyed.select("_h"), {"_h": [target - 1]})
-    cut = stats[("_h", target - 1)]
-    return keyed.withColumn("split", F.when(F.col("_h") <= F.lit(cut), "test").otherwise("train")).drop("_copy", "_h")
+    keyed = with_copy_number(df).withColumn("_h", row_hash(df.columns, seed))
+    hashes = keyed.select("_h").persist()  # scanned once per selection pass
+    target = math.ceil(test_fraction * hashes.count() - 1e-9)
+    if target > 0:
+        _, stats = order_statistics(hashes, {"_h": [target - 1]})
+        is_test = F.col("_h") <= F.lit(stats[("_h", target - 1)])
+    else:
+        is_test = F.lit(False)
+    hashes.unpersist()
+    return keyed.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_copy", "_h")

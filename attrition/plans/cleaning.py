@@ -1,18 +1,17 @@
 """Landing, cleaning and outlier jobs over the raw customer export.
 
 Every job takes the Spark session and the folder holding the input tables
-and returns a DataFrame; jobs that publish tables write them as new
-versions under the application's lake folder.
+and returns a DataFrame; jobs that publish tables replace them in the catalog.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.functions import columns as C
 from attrition.operators import clean, outliers, split
-from attrition.sources import files, lake, tables
+from attrition.sources import files, tables, warehouse
 
 CHARGE_COLUMNS = ["totalcharges", "monthlycharges", "tenure"]
 
@@ -125,77 +124,65 @@ def cap_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- silver -------------------------------------------------------------
 
 
-def clean_to_silver(raw: DataFrame, method: str = "approx", relative_error: float = 0.05) -> tuple[DataFrame, outliers.Fence, int]:
-    """Silver rows with total charges capped; also the fence and the outliers.
+def clean_to_silver(raw: DataFrame, method: str = "approx", relative_error: float = 0.05) -> tuple[DataFrame, outliers.Fence, Observation]:
+    """Silver rows with total charges capped, the fence, and the outliers.
 
     The fill with 0 comes before the fences, so the zeros of new customers
-    take part in the quartiles.
+    take part in the quartiles. Outliers are counted while the rows are written.
     """
     silver = clean.silver_rows(raw)
     fence = outliers.fit_fences(silver.select("totalcharges"), ["totalcharges"], method, relative_error)["totalcharges"]
-    before = silver.where(outliers.is_outside("totalcharges", fence)).count()
-    capped = silver.withColumn("totalcharges", outliers.clamp("totalcharges", fence.lower, fence.upper))
-    return capped, fence, before
+    counted = Observation()
+    seen = silver.observe(counted, F.count_if(outliers.is_outside("totalcharges", fence)).alias("outliers"))
+    return seen.withColumn("totalcharges", outliers.clamp("totalcharges", fence.lower, fence.upper)), fence, counted
 
 
-def publish_silver(spark: SparkSession, capped: DataFrame, fence: outliers.Fence, before: int, name: str) -> DataFrame:
-    """Write silver Parquet and the warehouse fact table, each replacing the last.
+def publish_silver(spark: SparkSession, capped: DataFrame, fence: outliers.Fence, counted: Observation, name: str) -> DataFrame:
+    """Replace the silver table and the warehouse fact table, and report the outliers.
 
-    The fact table is fed from the written silver files, not by running the
+    The fact table is fed from the written silver rows, not by running the
     cleaning plan a second time.
     """
-    root = tables.lake_root(spark)
-    path = files.write_parquet(capped, f"{root}/silver/{name}")
-    silver = spark.read.parquet(path)
-    files.write_parquet(silver, f"{root}/warehouse/fact_{name}")
+    silver = warehouse.publish(capped, f"silver_{name}")
+    warehouse.publish(silver, f"fact_{name}")
     report = spark.createDataFrame(
-        [("totalcharges", fence.lower, fence.upper, before)],
+        [("totalcharges", fence.lower, fence.upper, counted.get["outliers"])],
         "column_name string, lower_fence double, upper_fence double, outliers_before long",
     )
-    files.write_parquet(report, f"{root}/reports/{name}_outliers")
+    warehouse.publish(report, f"{name}_outliers")
     return silver
 
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze export to typed silver rows, total charges capped to sketch fences."""
-    capped, fence, before = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
-    return publish_silver(spark, capped, fence, before, "customers")
+    capped, fence, counted = clean_to_silver(tables.extract(spark, data_dir), "approx", 0.05)
+    return publish_silver(spark, capped, fence, counted, "customers")
 
 
 def silver_clean_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``silver_clean``, with fences from exact interpolated quartiles."""
-    capped, fence, before = clean_to_silver(tables.extract(spark, data_dir), "exact")
-    return publish_silver(spark, capped, fence, before, "customers_exact")
+    capped, fence, counted = clean_to_silver(tables.extract(spark, data_dir), "exact")
+    return publish_silver(spark, capped, fence, counted, "customers_exact")
 
 
 # ---- bronze -------------------------------------------------------------
 
 
-def land_bronze_table(raw: DataFrame, table: str) -> DataFrame:
-    """Land ``raw`` as headed CSV under ``table``; read the new copy back."""
-    spark = raw.sparkSession
-    files.land_csv(raw, table)
-    return files.read_csv_table(spark, table, schema=raw.schema)
-
-
 def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export landed unchanged as headed CSV in the bronze folder."""
-    raw = tables.extract(spark, data_dir)
-    return land_bronze_table(raw, f"{tables.lake_root(spark)}/bronze/churn_extract")
+    """The export landed unchanged as headed CSV in the bronze table."""
+    return files.land_csv(tables.extract(spark, data_dir), "bronze_churn_extract")
 
 
 def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV export with every column as delivered text."""
-    table = f"{tables.lake_root(spark)}/bronze/churn_extract_text"
-    files.land_csv(tables.extract(spark, data_dir), table)
-    return files.read_csv_table(spark, table)
+    files.land_csv(tables.extract(spark, data_dir), "bronze_churn_extract_text")
+    return files.read_landed_csv(spark, "bronze_churn_extract_text")
 
 
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV export with column types found from its values."""
-    table = f"{tables.lake_root(spark)}/bronze/churn_extract_inferred"
-    files.land_csv(tables.extract(spark, data_dir), table)
-    return files.read_csv_table(spark, table, infer=True)
+    files.land_csv(tables.extract(spark, data_dir), "bronze_churn_extract_inferred")
+    return files.read_landed_csv(spark, "bronze_churn_extract_inferred", infer=True)
 
 
 # ---- validation ---------------------------------------------------------
@@ -222,11 +209,8 @@ def broken_rules() -> F.Column:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row with the rules it breaks; valid and broken rows are
     written to separate folders, the broken ones with their reasons."""
-    raw = tables.extract(spark, data_dir)
-    checked = raw.withColumn("reasons", broken_rules())
-    root = tables.lake_root(spark)
-    path = files.write_parquet(checked, f"{root}/staging/checked_extract")
-    written = spark.read.parquet(path)
-    files.write_parquet(written.where(F.size("reasons") == 0).drop("reasons"), f"{root}/bronze/valid_extract")
-    files.write_parquet(written.where(F.size("reasons") > 0), f"{root}/quarantine/churn_extract")
+    checked = tables.extract(spark, data_dir).withColumn("reasons", broken_rules())
+    written = warehouse.publish(checked, "checked_extract")
+    warehouse.publish(written.where(F.size("reasons") == 0).drop("reasons"), "valid_extract")
+    warehouse.publish(written.where(F.size("reasons") > 0), "quarantined_extract")
     return written

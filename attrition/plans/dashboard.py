@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from attrition.functions import columns as C
 from attrition.operators import gold, joins, metrics
-from attrition.sources import files, tables
+from attrition.sources import tables, warehouse
 
 BREAKDOWN = {
     "gender": "gender",
@@ -222,9 +222,8 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dashboard's warehouse tables and list what was written.
 
     Each table is written as a new version of its warehouse folder; the
-    result names every table with its row count and version path.
+    result names every table with its row count and folder.
     """
-    root = tables.lake_root(spark)
     built = {
         "churn_rate": churn_rate(spark, data_dir),
         "churn_breakdown": churn_breakdown(spark, data_dir),
@@ -234,6 +233,6 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     written = []
     for name, df in built.items():
-        path = files.write_parquet(df, f"{root}/warehouse/dashboard_{name}")
-        written.append((name, spark.read.parquet(path).count(), path))
+        table = warehouse.publish(df, f"dashboard_{name}")
+        written.append((name, table.count(), warehouse.location(spark, f"dashboard_{name}")))
     return spark.createDataFrame(written, "table_name string, rows long, path string")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import clean, features as Fe, split, smote as S
-from attrition.sources import files, tables
+from attrition.sources import tables, warehouse
 
 # Production categorical columns in slot order, then the numeric columns.
 PRODUCTION_CATEGORICAL = ["contract", "internetservice", "onlinesecurity", "paperlessbilling", "paymentmethod", "seniorcitizen", "techsupport"]
@@ -45,28 +48,24 @@ def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract one-hot by frequency index; NULL and unseen give zeros."""
-    raw = tables.extract(spark, data_dir)
-    vocab = Fe.fit_vocabulary(raw, ["Contract"], order="frequency")["Contract"]
-    return raw.select(F.col("customerID").alias("customerid"), F.col("Contract").alias("contract"), Fe.one_hot("Contract", vocab).alias("contract_vec"))
+    rows = tables.extract(spark, data_dir).select(F.col("customerID").alias("customerid"), F.col("Contract").alias("contract"))
+    fitted = Pipeline(stages=Fe.one_hot_stages(["contract"], "frequencyDesc")).fit(rows)
+    return fitted.transform(rows).select("customerid", "contract", vector_to_array("contract_hot").alias("contract_vec"))
 
 
 def one_hot_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment method one-hot in sorted order, fitted on training rows only."""
     raw = tables.extract(spark, data_dir).withColumn("split", split.hash_split("customerID"))
-    vocab = Fe.fit_vocabulary(raw.where(F.col("split") == "train"), ["PaymentMethod"])["PaymentMethod"]
-    return raw.select(
-        F.col("customerID").alias("customerid"), "split", F.col("PaymentMethod").alias("paymentmethod"),
-        Fe.one_hot("PaymentMethod", vocab).alias("payment_vec"),
-    )
-
+    rows = raw.select(F.col("customerID").alias("customerid"), "split", F.col("PaymentMethod").alias("paymentmethod"))
+    fitted = Pipeline(stages=Fe.one_hot_stages(["paymentmethod"])).fit(rows.where(F.col("split") == "train"))
+    encoded = fitted.transform(rows)
+    return encoded.select("customerid", "split", "paymentmethod", vector_to_array("paymentmethod_hot").alias("payment_vec"))
 
-def production_assembler(fit_on: DataFrame, standardize: bool = False, impute: bool = False) -> Fe.Preprocessor:
-    return Fe.Preprocessor(PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC, standardize=standardize, impute=impute).fit(fit_on)
 
-
-def publish_slot_names(spark: SparkSession, names: list[str], table: str) -> None:
-    rows = [(i, n) for i, n in enumerate(names)]
-    files.write_parquet(spark.createDataFrame(rows, "slot int, slot_name string"), f"{tables.lake_root(spark)}/features/{table}")
+def production_slots(fit_on: DataFrame, rows: DataFrame, centre: bool) -> tuple[DataFrame, PipelineModel]:
+    """``rows`` with the production features as an array ``features``, encoders fitted on ``fit_on``."""
+    fitted = Fe.encoder(PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC, centre=centre).fit(fit_on)
+    return fitted.transform(rows).withColumn("features", Fe.slots(PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC)), fitted
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +74,27 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The slot names are published next to the features.
     """
     rows = silver(spark, data_dir)
-    prep = production_assembler(rows)
-    publish_slot_names(spark, prep.slot_names, "assembled_slot_names")
-    return prep.transform(rows).select("customerid", "features")
+    assembled, fitted = production_slots(rows, rows, centre=False)
+    names = [(i, name) for i, (name, _) in enumerate(Fe.slot_sources(fitted))]
+    warehouse.publish(spark.createDataFrame(names, "slot int, slot_name string"), "assembled_slot_names")
+    return assembled.select("customerid", "features")
 
 
 def scale_unit_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assembled slots divided by their sample standard deviation, no centring."""
+    """Assembled slots divided by their sample standard deviation, no centring.
+
+    Spark ML's scaler takes the one-hot blocks, which have no gaps. The numbers
+    skip theirs.
+    """
     rows = silver(spark, data_dir)
-    prep = production_assembler(rows)
-    assembled = prep.transform(rows).select("customerid", "features")
-    scales = Fe.slot_std(assembled, "features", len(prep.slot_names))
-    return assembled.select("customerid", Fe.scale_by("features", scales).alias("features"))
+    assembled, _ = production_slots(rows, rows, centre=False)
+    blocks = [f"{c}_hot" for c in PRODUCTION_CATEGORICAL]
+    scaler = Pipeline(stages=[VectorAssembler(inputCols=blocks, outputCol="blocks"), StandardScaler(inputCol="blocks", outputCol="scaled")])
+    numbers = [F.col(f"{c}_number") for c in PRODUCTION_NUMERIC]
+    spread = assembled.agg(*[F.stddev_samp(F.nanvl(x, F.lit(None))) for x in numbers]).first()
+    scaled = [x / s if s else x * 0.0 for x, s in zip(numbers, spread, strict=True)]
+    out = scaler.fit(assembled).transform(assembled)
+    return out.select("customerid", F.concat(vector_to_array("scaled"), F.array(*scaled)).alias("features"))
 
 
 def zscore_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,21 +104,19 @@ def zscore_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(F.col("customerID").alias("customerid"), z["tenure_z"].alias("tenure_z"), z["monthly_z"].alias("monthly_z"))
 
 
-def preprocessed(spark: SparkSession, data_dir: str, impute: bool = False) -> tuple[DataFrame, Fe.Preprocessor]:
+def preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows with hash split and production features fitted on train."""
     rows = silver(spark, data_dir).withColumn("split", split.hash_split("customerid"))
-    prep = production_assembler(rows.where(F.col("split") == "train"), standardize=True, impute=impute)
-    return prep.transform(rows), prep
+    out, _ = production_slots(rows.where(F.col("split") == "train"), rows, centre=True)
+    return out.select("customerid", "split", "churn", "features")
 
 
 def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production preprocessing fitted on training rows, applied to all rows."""
-    out, _ = preprocessed(spark, data_dir)
-    return out.select("customerid", "split", "churn", "features")
+    return preprocessed(spark, data_dir)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows balanced with synthetic minority rows (5 neighbours)."""
-    out, _ = preprocessed(spark, data_dir)
-    train = out.where(F.col("split") == "train").select("customerid", "churn", "features")
+    train = preprocessed(spark, data_dir).where(F.col("split") == "train").drop("split")
     return S.smote(train, "churn", "features", k=5, seed=42)

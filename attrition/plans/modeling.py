@@ -10,15 +10,17 @@ training mean (0.0 after standardizing).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.operators import features as Fe
-from attrition.operators import metrics, models, outliers, smote as S, split
+from attrition.operators import metrics, models, outliers, split
 from attrition.operators.clean import silver_rows
-from attrition.plans.cleaning import CHARGE_COLUMNS, clean_to_silver, land_bronze_table, publish_silver
+from attrition.plans.cleaning import CHARGE_COLUMNS, clean_to_silver, publish_silver
 from attrition.plans.features import PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC
-from attrition.sources import files, tables
+from attrition.sources import files, tables, warehouse
 
 PRODUCTION_THRESHOLD = 0.4
 STUDY_THRESHOLDS = [0.5, 0.4, 0.3, 0.25]
@@ -27,84 +29,64 @@ STUDY_THRESHOLDS = [0.5, 0.4, 0.3, 0.25]
 # ---- notebook feature set ------------------------------------------------
 
 
-def notebook_prep(train: DataFrame) -> tuple[Fe.Preprocessor, list[float | None]]:
-    cats, nums = Fe.select_features(train.drop("split").schema, "spark_notebook")
-    prep = Fe.Preprocessor(cats, nums, standardize=False, impute=True).fit(train)
-    scales = Fe.slot_std(prep.transform(train).select("features"), "features", len(prep.slot_names))
-    return prep, scales
-
-
-def notebook_features(rows: DataFrame, prep: Fe.Preprocessor, scales: list[float | None]) -> DataFrame:
-    return prep.transform(rows).withColumn("features", Fe.scale_by("features", scales))
+def notebook_steps(train: DataFrame) -> PipelineModel:
+    categorical, numeric = Fe.select_features(train.drop("split").schema, "spark_notebook")
+    return Fe.feature_pipeline(categorical, numeric, unit_variance=True).fit(train)
 
 
 def hash_split_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rows(tables.extract(spark, data_dir)).withColumn("split", split.hash_split("customerid"))
 
 
-def _fit_notebook(spark: SparkSession, data_dir: str, spec: models.ModelSpec):
+def _fit_notebook(spark: SparkSession, data_dir: str, spec: models.ModelSpec) -> tuple[DataFrame, PipelineModel]:
+    """The hold-out rows and the model fitted on the others."""
     rows = hash_split_silver(spark, data_dir)
     train = rows.where(F.col("split") == "train")
-    prep, scales = notebook_prep(train)
-    model = models.fit(notebook_features(train, prep, scales), spec)
-    return rows, prep, scales, model
-
-
-def _hold_out(rows: DataFrame, prep, scales, model) -> DataFrame:
-    test = notebook_features(rows.where(F.col("split") == "test"), prep, scales)
-    return models.score(model, test, keep=["customerid", "churn"])
+    steps = notebook_steps(train)
+    return rows.where(F.col("split") == "test"), models.joined(steps, models.fit(steps.transform(train), spec))
 
 
 def logistic_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregularised logistic regression; hold-out churn probabilities."""
-    rows, prep, scales, model = _fit_notebook(spark, data_dir, models.LOGISTIC_PLAIN)
-    return _hold_out(rows, prep, scales, model)
+    test, model = _fit_notebook(spark, data_dir, models.LOGISTIC_PLAIN)
+    return models.score(model, test, ["customerid", "churn"])
 
 
 def forest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest of 20 trees, depth 5; hold-out churn probabilities."""
-    rows, prep, scales, model = _fit_notebook(spark, data_dir, models.FOREST_SMALL)
-    return _hold_out(rows, prep, scales, model)
+    test, model = _fit_notebook(spark, data_dir, models.FOREST_SMALL)
+    return models.score(model, test, ["customerid", "churn"])
 
 
-def _slot_frame(spark: SparkSession, prep: Fe.Preprocessor, values: list[float], name: str) -> DataFrame:
-    rows = [(n, c, float(v)) for n, c, v in zip(prep.slot_names, prep.slot_columns, values)]
+def _slot_frame(spark: SparkSession, model: PipelineModel, values: list[float], name: str) -> DataFrame:
+    rows = [(slot, column, float(v)) for (slot, column), v in zip(Fe.slot_sources(model), values, strict=True)]
     return spark.createDataFrame(rows, f"slot_name string, column_name string, {name} double")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed weight of every feature slot of the logistic model, ranked."""
-    _, prep, _, model = _fit_notebook(spark, data_dir, models.LOGISTIC_PLAIN)
-    frame = _slot_frame(spark, prep, model.coefficients.toArray().tolist(), "coefficient")
-    from pyspark.sql import Window
-
-    return frame.select(
-        "slot_name", "coefficient",
-        F.row_number().over(Window.orderBy(F.desc("coefficient"), "slot_name")).cast("int").alias("rank"),
-    )
+    _, model = _fit_notebook(spark, data_dir, models.LOGISTIC_PLAIN)
+    frame = _slot_frame(spark, model, model.stages[-1].coefficients.toArray().tolist(), "coefficient")
+    rank = F.row_number().over(Window.orderBy(F.desc("coefficient"), "slot_name")).cast("int")
+    return frame.select("slot_name", "coefficient", rank.alias("rank"))
 
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of every slot of the random forest, and per column."""
-    _, prep, _, model = _fit_notebook(spark, data_dir, models.FOREST_SMALL)
-    frame = _slot_frame(spark, prep, model.featureImportances.toArray().tolist(), "importance")
-    from pyspark.sql import Window
-
+    _, model = _fit_notebook(spark, data_dir, models.FOREST_SMALL)
+    frame = _slot_frame(spark, model, model.stages[-1].featureImportances.toArray().tolist(), "importance")
     return frame.withColumn("column_importance", F.sum("importance").over(Window.partitionBy("column_name")))
 
 
 def compare_spark_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression and a small forest on one random hold-out."""
-    rows = split.split_random(silver_for_training(spark, data_dir), 0.2, seed=42)
-    rows = models.stable(rows)
-    train = rows.where(F.col("split") == "train")
-    prep, scales = notebook_prep(train)
-    train_f = notebook_features(train, prep, scales)
-    test_f = notebook_features(rows.where(F.col("split") == "test"), prep, scales)
+    rows = models.stable(split.split_random(silver_for_training(spark, data_dir), 0.2, seed=42))
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    steps = notebook_steps(train)
     scored = []
     for name, spec in (("logistic", models.LOGISTIC_PLAIN), ("forest", models.FOREST_SMALL)):
-        model = models.fit(train_f, spec)
-        scored.append(models.score(model, test_f, keep=["churn"]).withColumn("model", F.lit(name)))
+        model = models.joined(steps, models.fit(steps.transform(train), spec))
+        scored.append(models.score(model, test, ["churn"]).withColumn("model", F.lit(name)))
     both = scored[0].unionByName(scored[1])
     return metrics.hold_out_metrics(both, "model", "churn", "probability", "prediction").drop("accuracy")
 
@@ -112,44 +94,44 @@ def compare_spark_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- production feature set ----------------------------------------------
 
 
-def production_prep(train: DataFrame) -> Fe.Preprocessor:
-    return Fe.Preprocessor(PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC, standardize=True, impute=True).fit(train)
+def production_steps(train: DataFrame) -> PipelineModel:
+    return Fe.feature_pipeline(PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC).fit(train)
 
 
-def _production_hash_split(spark: SparkSession, data_dir: str):
+def _production_hold_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, PipelineModel]:
+    """Encoded training rows, hold-out rows and the feature steps."""
     rows = hash_split_silver(spark, data_dir)
     train = rows.where(F.col("split") == "train")
-    prep = production_prep(train)
-    return prep.transform(rows), prep
+    steps = production_steps(train)
+    return steps.transform(train), rows.where(F.col("split") == "test"), steps
 
 
 def weighted_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted random forest of 100 deep trees; hold-out probabilities."""
-    rows, _ = _production_hash_split(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
+    train, test, steps = _production_hold_out(spark, data_dir)
     counts = {r["churn"]: r["n"] for r in train.groupBy("churn").agg(F.count("*").alias("n")).collect()}
     n = sum(counts.values())
     weight = F.lit(0.0)
     for c, nc in counts.items():
         weight = F.when(F.col("churn") == c, F.lit(n / (len(counts) * nc))).otherwise(weight)
-    model = models.fit(train.withColumn("w", weight), models.FOREST_DEEP, weight="w")
-    return models.score(model, rows.where(F.col("split") == "test"), keep=["customerid", "churn"])
+    weighted = models.stable(train.select("churn", "features", weight.alias("w")))
+    model = models.fit(weighted, models.FOREST_DEEP, weight="w")
+    return models.score(models.joined(steps, model), test, ["customerid", "churn"])
 
 
 def smote_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMOTE-balanced random forest of 100 deep trees; hold-out probabilities."""
-    rows, _ = _production_hash_split(spark, data_dir)
-    train = S.smote(rows.where(F.col("split") == "train").select("customerid", "churn", "features"), "churn", "features", 5, 42)
-    model = models.fit(train, models.FOREST_DEEP)
-    return models.score(model, rows.where(F.col("split") == "test"), keep=["customerid", "churn"])
+    train, test, steps = _production_hold_out(spark, data_dir)
+    model = models.fit(models.balanced(train), models.FOREST_DEEP)
+    return models.score(models.joined(steps, model), test, ["customerid", "churn"])
 
 
 def smote_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMOTE-balanced L2 logistic regression (C = 1); hold-out probabilities."""
-    rows, _ = _production_hash_split(spark, data_dir)
-    train = models.stable(S.smote(rows.where(F.col("split") == "train").select("customerid", "churn", "features"), "churn", "features", 5, 42))
+    encoded, test, steps = _production_hold_out(spark, data_dir)
+    train = models.balanced(encoded)
     model = models.fit(train, models.l2_logistic(train.count(), 1.0))
-    return models.score(model, rows.where(F.col("split") == "test"), keep=["customerid", "churn"])
+    return models.score(models.joined(steps, model), test, ["customerid", "churn"])
 
 
 # ---- the production job ----------------------------------------------------
@@ -169,57 +151,54 @@ def recapped(silver: DataFrame) -> DataFrame:
     return outliers.winsorize(silver, fences)
 
 
-def fit_production(train: DataFrame, spec: models.ModelSpec = models.BOOSTED, k: int = 5, seed: int = 42):
-    """Preprocessing fitted on ``train``, SMOTE on its features, then the model."""
-    prep = production_prep(train)
-    feats = prep.transform(train).select("customerid", "churn", "features")
-    balanced = models.stable(S.smote(feats, "churn", "features", k, seed))
-    if spec.kind == "logistic" and spec.params.get("regParam") is None:
-        spec = models.l2_logistic(balanced.count(), 1.0)
-    return prep, models.fit(balanced, spec), balanced
+def fit_production(train: DataFrame, label: str = "churn") -> PipelineModel:
+    """The production model: feature steps fitted on ``train``, boosted trees on its balanced features."""
+    steps = production_steps(train)
+    encoded = steps.transform(train).select(F.col(label).alias("churn"), "features")
+    return models.joined(steps, models.fit(models.balanced(encoded), models.BOOSTED))
 
 
-def score_production(prep: Fe.Preprocessor, model, rows: DataFrame, keep: list[str]) -> DataFrame:
-    return models.score(model, prep.transform(rows), keep=keep)
+def decided(scored: DataFrame, name: str, dtype: str) -> DataFrame:
+    """1 in ``name`` where the churn probability reaches the production threshold."""
+    return scored.withColumn(name, models.at_threshold("probability", PRODUCTION_THRESHOLD).cast(dtype))
 
 
-def train_and_score_silver(silver: DataFrame, spec: models.ModelSpec = models.BOOSTED) -> DataFrame:
+def train_and_score_silver(silver: DataFrame) -> DataFrame:
     """Hold out exactly 20% of ``silver``, fit the production model on the
     rest and return (customerid, churn, churn_prediction) for the hold-out."""
     rows = models.stable(split.split_exact(recapped(silver), 0.2, seed=42))
-    prep, model, _ = fit_production(rows.where(F.col("split") == "train"), spec)
-    scored = score_production(prep, model, rows.where(F.col("split") == "test"), ["customerid", "churn"])
-    return scored.select(
-        "customerid", "churn", (F.col("probability") >= F.lit(PRODUCTION_THRESHOLD)).cast("long").alias("churn_prediction")
-    )
+    model = fit_production(rows.where(F.col("split") == "train"))
+    scored = models.score(model, rows.where(F.col("split") == "test"), ["customerid", "churn"])
+    return decided(scored, "churn_prediction", "long").select("customerid", "churn", "churn_prediction")
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the production model on 80% of silver; publish hold-out predictions."""
     capped = silver_for_training(spark, data_dir)
     preds = train_and_score_silver(capped)
-    path = files.write_parquet(preds, f"{tables.lake_root(spark)}/warehouse/churn_predictions")
-    return spark.read.parquet(path)
+    return warehouse.publish(preds, "churn_predictions")
 
 
 def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the production model on all silver rows and score every row."""
-    capped = silver_for_training(spark, data_dir)
-    rows = models.stable(recapped(capped))
-    prep, model, _ = fit_production(rows)
-    scored = score_production(prep, model, rows, ["customerid", "churn"]).select(
-        "customerid", "churn", "probability", (F.col("probability") >= F.lit(PRODUCTION_THRESHOLD)).cast("int").alias("prediction")
-    )
-    path = files.write_parquet(scored, f"{tables.lake_root(spark)}/gold/customer_scores")
-    return spark.read.parquet(path)
+    rows = models.stable(recapped(silver_for_training(spark, data_dir)))
+    scored = decided(models.score(fit_production(rows), rows, ["customerid", "churn"]), "prediction", "int")
+    return warehouse.publish(scored, "customer_scores")
 
 
-def fit_production_on_extract(spark: SparkSession, data_dir: str):
-    """The production preprocessing and model fitted on all silver export rows."""
-    capped = silver_for_training(spark, data_dir)
-    rows = models.stable(recapped(capped))
-    prep, model, _ = fit_production(rows)
-    return prep, model
+def production_model(spark: SparkSession, data_dir: str, path: str) -> PipelineModel:
+    """The production model saved at ``path``; fitted on all silver export rows and saved there if there is none.
+
+    The marker beside the model is written last, so a half-saved model is never loaded.
+    """
+    marker = f"{path}-saved"
+    try:
+        spark.read.text(marker)
+    except AnalysisException:
+        model = fit_production(models.stable(recapped(silver_for_training(spark, data_dir))))
+        model.write().overwrite().save(path)
+        spark.range(1).select(F.lit("saved").alias("value")).write.mode("overwrite").text(marker)
+    return PipelineModel.load(path)
 
 
 def smote_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,14 +207,13 @@ def smote_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     capped = silver_for_training(spark, data_dir)
     rows = models.stable(split.split_exact(recapped(capped), 0.2, seed=42))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    prep = production_prep(train)
-    balanced = models.stable(S.smote(prep.transform(train).select("customerid", "churn", "features"), "churn", "features", 5, 42))
-    n = balanced.count()
-    test_f = prep.transform(test)
+    steps = production_steps(train)
+    balanced = models.balanced(steps.transform(train))
+    specs = {"forest": models.FOREST_DEEP, "boosted": models.BOOSTED, "logistic": models.l2_logistic(balanced.count(), 1.0)}
     scored = []
-    for name, spec in (("forest", models.FOREST_DEEP), ("boosted", models.BOOSTED), ("logistic", models.l2_logistic(n, 1.0))):
-        model = models.fit(balanced, spec)
-        scored.append(models.score(model, test_f, keep=["churn"]).withColumn("model", F.lit(name)))
+    for name, spec in specs.items():
+        model = models.joined(steps, models.fit(balanced, spec))
+        scored.append(models.score(model, test, ["churn"]).withColumn("model", F.lit(name)))
     allm = scored[0].unionByName(scored[1]).unionByName(scored[2])
     cells = metrics.with_class_metrics(metrics.threshold_cells(allm, "model", "churn", "probability", STUDY_THRESHOLDS))
     return cells.select(
@@ -253,9 +231,10 @@ def tune_threshold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     b = hash_bucket("customerid")
     rows = recapped(capped).withColumn("part", F.when(b < 60, "train").when(b < 80, "validation").otherwise("test"))
     rows = models.stable(rows)
-    prep, model, _ = fit_production(rows.where(F.col("part") == "train"))
-    scored = score_production(prep, model, rows.where(F.col("part") != "train"), ["churn", "part"])
-    cells = metrics.with_class_metrics(metrics.threshold_cells(scored, "part", "churn", "probability", STUDY_THRESHOLDS)).persist()
+    model = fit_production(rows.where(F.col("part") == "train"))
+    scored = models.score(model, rows.where(F.col("part") != "train"), ["churn", "part"])
+    cells = metrics.with_class_metrics(metrics.threshold_cells(scored, "part", "churn", "probability", STUDY_THRESHOLDS))
+    cells = cells.checkpoint()
     val = cells.where(F.col("part") == "validation").orderBy(F.desc("f1_1"), F.desc("threshold")).first()
     chosen = val["threshold"]
     return cells.where((F.col("part") == "test") & (F.col("threshold") == F.lit(chosen))).select(
@@ -265,13 +244,8 @@ def tune_threshold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze landing, silver cleaning and model scoring, each reading only
-    what the previous step wrote. Each layer is replaced by a new committed
-    version, so a rerun, also after a stop part-way, never mixes runs."""
-    root = tables.lake_root(spark)
-    raw = tables.extract(spark, data_dir)
-    bronze = land_bronze_table(raw, f"{root}/bronze/churn_extract")
-    capped, fence, before = clean_to_silver(bronze, "approx", 0.05)
-    silver = publish_silver(spark, capped, fence, before, "customers")
-    preds = train_and_score_silver(silver)
-    path = files.write_parquet(preds, f"{root}/warehouse/churn_predictions")
-    return spark.read.parquet(path)
+    what the previous step wrote. A rerun replaces every layer."""
+    bronze = files.land_csv(tables.extract(spark, data_dir), "bronze_churn_extract")
+    capped, fence, counted = clean_to_silver(bronze, "approx", 0.05)
+    silver = publish_silver(spark, capped, fence, counted, "customers")
+    return warehouse.publish(train_and_score_silver(silver), "churn_predictions")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from attrition.operators import metrics
+from attrition.operators import features, metrics, models
 from attrition.plans import modeling
 
 
@@ -42,3 +43,29 @@ def test_train_and_score_floors(spark, sf001):
     assert out.count() == -(-n // 5)
     _, recall, accuracy = auc_and_recall(out, "churn_prediction")
     assert recall >= 0.70 and accuracy >= 0.60
+
+
+def test_a_loaded_model_scores_as_the_fitted_one(spark, sf0001, tmp_path, monkeypatch):
+    path = str(tmp_path / "model")
+    rows = modeling.hash_split_silver(spark, sf0001)
+    first = models.score(modeling.production_model(spark, sf0001, path), rows, ["customerid"])
+    monkeypatch.setattr(modeling, "fit_production", None)  # from here on the model can only be loaded
+    second = models.score(modeling.production_model(spark, sf0001, path), rows, ["customerid"])
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert first.where("probability between 0 and 1").count() == rows.count()
+
+
+def test_a_column_with_many_values_trains(spark, tmp_path):
+    # made-up customers: one in three leaves, and those in towns with even numbers more often
+    rows = spark.range(40_000).select(
+        F.concat(F.lit("town "), F.col("id") % 20_000).alias("town"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 50).cast("double").alias("tenure"),
+        ((F.col("id") % 2 == 0) & (F.col("id") % 3 > 0)).cast("int").alias("churn"),
+    )
+    steps = features.feature_pipeline(["town"], ["tenure"], unit_variance=True).fit(rows)
+    model = models.joined(steps, models.fit(steps.transform(rows), models.ModelSpec("logistic", {"maxIter": 5, "regParam": 0.01})))
+    model.write().save(str(tmp_path / "towns"))
+    scored = models.score(PipelineModel.load(str(tmp_path / "towns")), rows, ["churn"])
+    assert len(features.slot_sources(model)) == 20_001
+    means = {r.churn: r.p for r in scored.groupBy("churn").agg(F.avg("probability").alias("p")).collect()}
+    assert means[1] > means[0] + 0.1

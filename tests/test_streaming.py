@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from attrition.operators import updates as U
 from attrition.operators.clean import silver_rows
-from attrition.sources import tables
+from attrition.sources import tables, warehouse
 from attrition.sources.tables import UPDATE_COLUMNS
 from attrition.streaming import updates as S
 from tests.compare import assert_same
@@ -42,15 +42,16 @@ def test_running_aggregates_match_batch(spark, sf0001, tmp_path):
     land(upd, landing, "source_file", "landed_at")
     glob = f"{landing}/*"
 
-    table, ck = str(tmp_path / "cur"), str(tmp_path / "ck1")
+    table, ck = "test_current", str(tmp_path / "ck1")
     S.run_to_end(S.start_upsert_customers(spark, glob, table, ck, once=True), once=True)
     current = S.read_current_customers(spark, table)
-    batch = U.merge_latest(spark.createDataFrame([], upd.select(*tables.EXPORT_COLUMNS).schema), upd)
+    changes = U.dated_silver(upd)
+    batch = U.merge_latest(changes.limit(0), changes)
     assert current.count() == batch.count() == upd.select("customerID").distinct().count()
     key = lambda df: sorted((r["customerid"], r["as_of"]) for r in df.collect())
     assert key(current) == key(batch)
 
-    table, ck = str(tmp_path / "monthly"), str(tmp_path / "ck2")
+    table, ck = "test_monthly", str(tmp_path / "ck2")
     S.run_to_end(S.start_monthly_churn(spark, glob, table, ck, once=True), once=True)
     got = S.read_monthly_churn(spark, table)
     want = upd.groupBy("extract_date").agg(
@@ -59,7 +60,7 @@ def test_running_aggregates_match_batch(spark, sf0001, tmp_path):
     )
     assert_same([tuple(r)[:3] for r in got.collect()], [tuple(r) for r in want.collect()])
 
-    table, ck = str(tmp_path / "quality"), str(tmp_path / "ck3")
+    table, ck = "test_quality", str(tmp_path / "ck3")
     S.run_to_end(S.start_quality_monitor(spark, glob, table, ck, once=True), once=True)
     got = {r["source_file"]: (r["rows"], r["repeated_rows"]) for r in S.read_quality_monitor(spark, table).collect()}
     want = {
@@ -75,10 +76,16 @@ def test_prediction_monitor(spark, sf0001, tmp_path):
     preds = tables.predictions(spark, sf0001)
     landing = str(tmp_path / "landing")
     land(preds, landing, "run_id", "scored_at")
-    table, ck = str(tmp_path / "mon"), str(tmp_path / "ck")
+    table, ck = "test_monitor", str(tmp_path / "ck")
     S.run_to_end(S.start_prediction_monitor(spark, f"{landing}/*", table, ck, once=True), once=True)
     got = {r["run_id"]: (r["rows"], r["tp"]) for r in S.read_prediction_monitor(spark, table).collect()}
     d = preds.distinct()
     want = {r["run_id"]: (r["rows"], r["tp"]) for r in d.groupBy("run_id").agg(
         F.count("*").alias("rows"), F.count_if((F.col("churn") == 1) & (F.col("churn_prediction") == 1)).alias("tp")).collect()}
     assert got == want
+
+
+def test_a_replayed_batch_replaces_itself(spark):
+    for batch_id, n in ((0, 3), (1, 2), (1, 2)):
+        warehouse.publish_batch(spark.range(n), "test_batches", batch_id)
+    assert sorted(tuple(r) for r in spark.table(warehouse.qualified(spark, "test_batches")).collect()) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
