@@ -93,3 +93,8 @@ def unit_uniform(*cols: Column, seed: int = 42, tag: str = "") -> Column:
     """A repeatable uniform number in [0, 1) from a hash of the given columns."""
     h = F.xxhash64(F.lit(seed), F.lit(tag), *cols)
     return (F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
+
+
+def utc_date(c: str | Column) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(c)) / F.lit(86_400_000_000)).cast("int"))

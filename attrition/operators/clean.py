@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,3 +84,31 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     the rows is reduced before the shuffle.
     """
     return df.distinct()
+
+
+# The one spelling of each category value, whatever its case.
+SPELLINGS = [
+    "Female", "Male", "Yes", "No", "No phone", "No internet", "Fiber", "DSL",
+    "Monthly", "One year", "Two year", "E-check", "Mail check", "Bank transfer", "Card",
+]
+# Other texts for these values, in lower case, by column.
+SHORT_FORMS = {
+    "gender": {"f": "Female", "m": "Male"},
+    "Churn": {"y": "Yes", "1": "Yes", "n": "No", "0": "No"},
+    "Contract": {"month-to-month": "Monthly"},
+}
+
+
+def standard_spelling(column: str) -> Column:
+    """Trimmed text; blank becomes NULL, and a known category value takes its one spelling."""
+    known = {s.lower(): s for s in SPELLINGS} | SHORT_FORMS.get(column, {})
+    text = C.clean_text(column)
+    pairs = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.coalesce(F.try_element_at(pairs, F.lower(text)), text)
+
+
+def standardize(df: DataFrame) -> DataFrame:
+    """Export rows with one spelling for ids and category values, repeated rows dropped."""
+    categories = [f.name for f in df.schema.fields if f.dataType.typeName() == "string" and f.name not in ("customerID", "TotalCharges")]
+    changed = {c: standard_spelling(c) for c in categories} | {"customerID": F.upper(F.trim("customerID"))}
+    return df.withColumns(changed).distinct()

@@ -61,6 +61,11 @@ def dedupe_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.dedupe_rows(tables.extract(spark, data_dir))
 
 
+def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export with one spelling per id and category value, and the repeated rows this reveals dropped."""
+    return clean.standardize(tables.extract(spark, data_dir))
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids on several rows, also after trimming and upper-casing."""
     from attrition.operators.profile import key_conflicts as conflicts

@@ -15,11 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from attrition.functions.columns import encode_label, hash_bucket
 from attrition.operators import features as Fe
 from attrition.operators import metrics, models, outliers, split
 from attrition.operators.clean import silver_rows
 from attrition.plans.cleaning import CHARGE_COLUMNS, clean_to_silver, publish_silver
 from attrition.plans.features import PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC
+from attrition.plans.history import merge_customer_updates
 from attrition.sources import files, tables, warehouse
 
 PRODUCTION_THRESHOLD = 0.4
@@ -201,6 +203,36 @@ def production_model(spark: SparkSession, data_dir: str, path: str) -> PipelineM
     return PipelineModel.load(path)
 
 
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the monthly updates into silver, retrain on the merged customers and publish hold-out predictions."""
+    customers = merge_customer_updates(spark, data_dir)
+    return warehouse.publish(train_and_score_silver(customers), "churn_predictions")
+
+
+def later_leavers(extract: DataFrame, updates: DataFrame) -> DataFrame:
+    """Active customers of the export as silver rows, with ``left_later`` from later exports.
+
+    ``left_later`` is NULL for customers that no later export mentions. Ids with
+    several distinct rows are left out, as an outcome can't be tied to one of them.
+    """
+    names = extract.columns
+    single = extract.distinct().groupBy("customerID").agg(F.count("*").alias("n"), F.any_value(F.struct(*names)).alias("row"))
+    active = single.where("n = 1").select("row.*").where(~F.col("Churn").eqNullSafe("Yes"))
+    outcomes = updates.groupBy("customerID").agg(F.max(encode_label("Churn")).alias("left_later"))
+    return silver_rows(active.join(outcomes, "customerID", "left"))
+
+
+def predict_future_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active customer's chance of leaving later, learned from what later exports say of the others.
+
+    Later exports give outcomes only; the features are those of the export.
+    """
+    rows = later_leavers(tables.extract(spark, data_dir), tables.updates(spark, data_dir))
+    rows = models.stable(recapped(rows).withColumn("holdout", split.hash_split("customerid") == "test"))
+    model = fit_production(rows.where("not holdout and left_later is not null"), "left_later")
+    return models.score(model, rows, ["customerid", "left_later", "holdout"]).drop("prediction")
+
+
 def smote_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversampled forest, boosted trees and logistic regression, each swept
     over decision thresholds on one exact-size hold-out."""
@@ -225,8 +257,6 @@ def smote_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_threshold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the threshold on a validation split, then report the test split."""
-    from attrition.functions.columns import hash_bucket
-
     capped = silver_for_training(spark, data_dir)
     b = hash_bucket("customerid")
     rows = recapped(capped).withColumn("part", F.when(b < 60, "train").when(b < 80, "validation").otherwise("test"))

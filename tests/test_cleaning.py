@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.functions import columns as C
 from attrition.operators import clean, outliers
+from attrition.sources import tables
 from tests.compare import assert_same
 
 
@@ -70,3 +73,24 @@ def test_silver_rows_keep_columns(spark):
     raw = spark.createDataFrame([("CU-1", 1, " ", "Yes"), ("CU-2", 0, "12.5", "No ")], "customerID string, SeniorCitizen int, TotalCharges string, Churn string")
     out = clean.silver_rows(raw).collect()
     assert [tuple(r) for r in out] == [("CU-1", "Yes", 0.0, 1), ("CU-2", "No", 12.5, 0)]
+
+
+def test_standardizing_leaves_one_spelling_and_is_stable(spark, sf0001):
+    raw = tables.extract(spark, sf0001)
+    once = clean.standardize(raw)
+    assert once.columns == raw.columns
+    assert sorted(map(str, once.collect())) == sorted(map(str, clean.standardize(once).collect()))
+    for column in ("gender", "Churn", "Contract", "InternetService"):
+        values = {r[0] for r in once.select(column).distinct().collect()} - {None}
+        assert values <= set(clean.SPELLINGS), (column, values)
+    # made-up rows: the same customer typed in four ways, and one that really differs
+    first = raw.where("Churn = 'Yes'").limit(1)
+    typed = [
+        first,
+        first.withColumn("customerID", F.concat(F.lit("  "), F.lower("customerID"))),
+        first.withColumn("Churn", F.lit(" y ")),
+        first.withColumn("Churn", F.lit("YES")),
+        first.withColumn("Churn", F.lit("perhaps")),
+    ]
+    rows = clean.standardize(reduce(DataFrame.unionByName, typed)).select("Churn").collect()
+    assert sorted(r[0] for r in rows) == ["Yes", "perhaps"]
