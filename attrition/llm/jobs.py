@@ -31,7 +31,8 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the source mix takes."""
     docs = source_mix.with_keys(read_table(spark, data_dir, "documents")).select("doc_id", "source", "size", "draw")
-    return source_mix.mix_sources(save(docs, "document-sizes")).select("doc_id", "size", "source_size", "target", "taken")
+    docs = save(docs, "document-sizes")
+    return source_mix.mix_sources(docs, source_mix.plan_sources(docs)).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ Each source gets a budget of words. A budget above the source's size is first
 spent on complete epochs; what is left picks documents in the order of their
 Efraimidis-Spirakis keys, which are exponential random numbers divided by the
 document's quality weight, until the running total of words reaches the budget.
-The last document picked is taken whole or not at all, whichever is nearer to
-the budget. Only where that would miss the source's target by more than
-MOST_MISSED of it, as in a small source, the document is cut to meet the budget.
+The first document that doesn't fit ends that order, and what then is left of the
+budget goes to later, smaller documents. Documents are always taken whole; one
+more is added at the end if the source then comes nearer to its target.
 
 No source is sorted as a whole. Keys fall into ordered bins, the words per
 source and bin are summed, and only the one bin of each source in which its
-budget runs out is sorted.
+budget runs out is sorted. What that settles is one row per source, by which any
+document can be told to be taken or not where it lies.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.storage import save
-from attrition.llm.text import count_words, first_words
+from attrition.llm.text import count_words
 
 CYCLE_WEIGHTS = (5, 2, 1)
 TOTAL_EPOCHS, MAX_EPOCHS = 1.5, 2.0
 KEY_BINS = 1 << 12
-MOST_MISSED = 1e-4
+FILLERS_PER_DOUBLING = 4
 
 
 def quality_weight(text: Column) -> Column:
@@ -69,60 +70,98 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """Add source_size, target and ``taken`` (words, repeats counted) to every row.
+def same(a: str, b: str) -> Column:
+    return F.col(a).eqNullSafe(F.col(b))
+
+
+def plan_sources(keys: DataFrame) -> DataFrame:
+    """How to pick documents: one row per source, of (source, doc_id, size, draw) as a stored table.
 
-    ``docs`` needs doc_id, source, size and draw (see ``with_keys``). A null
-    source is a source of its own. Texts without words are taken 0 times.
-    Equal rows are drawn one after the other; reruns pick the same documents.
+    ``epochs`` complete rounds take every document; the last, partial one takes
+    those whose place is up to ``cut`` and those listed in ``fillers``.
     """
-    docs = docs.withColumn("bin", F.floor((1 - F.col("draw")) * KEY_BINS).cast("int"))
-    bins = save(docs.groupBy("source", "bin").agg(F.sum("size").alias("words")), "key-bins")
+    keys = with_places(keys)
+    bins = save(keys.groupBy("source", "place.bin").agg(F.sum("size").alias("words")), "key-bins")
     targets = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budgets = targets.withColumn("epochs", epochs).withColumn(
-        "budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
+    budgets = targets.withColumn("epochs", epochs).select(
+        F.col("source").alias("name"), "source_size", "target", "epochs",
+        F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long").alias("budget"),
     )
     running = Window.partitionBy("source").orderBy("bin")
     reached = bins.withColumn("before", F.sum("words").over(running) - F.col("words"))
     # The last bin that begins within the budget is the one in which it runs out.
-    last = reached.join(budgets.select(F.col("source").alias("name"), "budget"), F.col("source").eqNullSafe(F.col("name")))
-    last = last.where("before <= budget").groupBy("source").agg(F.max(F.struct("bin", "before")).alias("last"))
-    plan = save(
-        budgets.join(last.toDF("name", "last"), F.col("source").eqNullSafe(F.col("name")))
-        .select(F.col("source").alias("name"), "source_size", "target", "epochs", "budget", "last.*")
-        .withColumnRenamed("bin", "last_bin"),
-        "source-plan",
-    )
-    placed = docs.join(plan, F.col("source").eqNullSafe(F.col("name")))
-    whole = placed.where("bin <> last_bin").withColumn("extra", F.when(F.expr("bin < last_bin"), F.col("size")).otherwise(0))
-    order = Window.partitionBy("source").orderBy(F.desc("draw"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    left = F.col("budget") - F.col("before") - (F.sum("size").over(order) - F.col("size"))
-    over = F.col("size") - left
-    last_one = F.when(F.least(left, over) > MOST_MISSED * F.col("target"), left).when(over <= left, F.col("size")).otherwise(0)
-    extra = F.when(left <= 0, 0).when(over <= 0, F.col("size")).otherwise(last_one)
-    edge = placed.where("bin = last_bin").withColumn("extra", extra)
-    taken = (F.col("epochs") * F.col("size") + F.col("extra")).cast("long")
-    return (
-        whole.unionByName(edge)
-        .withColumn("taken", taken)
-        .drop("name", "epochs", "budget", "last_bin", "before", "extra", "bin", "draw")
-    )
+    last = reached.join(budgets, same("source", "name")).where("before <= budget")
+    last = last.groupBy("name", "source_size", "target", "epochs", "budget").agg(F.max(F.struct("bin", "before")).alias("last"))
+    last = save(last, "last-bins")
+
+    # Equal rows have equal places, so a window over ranges takes or leaves them together.
+    so_far = Window.partitionBy("source").orderBy("place")
+    edge = keys.join(last, same("source", "name")).where("place.bin = last.bin")
+    edge = edge.withColumn("words", F.col("last.before") + F.sum("size").over(so_far)).where("words <= budget")
+    cuts = edge.groupBy("name").agg(F.max(F.struct("place", "words")).alias("edge")).withColumnRenamed("name", "cut_name")
+    cut = last.join(cuts, same("name", "cut_name"), "left").drop("cut_name")
+    # Where not even the last bin's first document fits, all places before that bin are taken.
+    start = F.struct(F.col("last.bin").alias("bin"), F.lit(None).cast("double").alias("key"), F.lit(None).cast("long").alias("doc_id"))
+    cut = cut.withColumns(
+        {"cut": F.coalesce("edge.place", start), "left": F.col("budget") - F.coalesce("edge.words", "last.before")}
+    ).drop("edge", "last", "budget")
+    cut = save(cut, "source-cuts")
+
+    # Candidates of every order of size, so that taking the largest first leaves next to nothing.
+    later = keys.join(cut, same("source", "name")).where("place > cut and size between 1 and 2 * left")
+    order = F.floor(F.log2("size") * FILLERS_PER_DOUBLING)
+    best = later.groupBy("name", order.alias("order")).agg(F.min(F.struct("place", "size")).alias("best")).select("name", "best.*")
+    best = save(best, "source-fillers").toDF("best_name", "best_place", "best_size")
+    copies = later.join(best, same("name", "best_name") & (F.col("place").eqNullSafe(F.col("best_place"))))
+    whole = copies.groupBy("name", "left", "place").agg(F.sum("size").alias("words"))
+    found = whole.groupBy("name", "left").agg(F.sort_array(F.collect_list(F.struct("words", "place")), asc=False).alias("found"))
+    none = F.filter("found", lambda f: F.lit(False))
+
+    def take(state: Column, f: Column) -> Column:
+        fits = f["words"] <= state["left"]
+        return F.struct(
+            F.when(fits, state["left"] - f["words"]).otherwise(state["left"]).alias("left"),
+            F.when(fits, F.concat(state["taken"], F.array(f))).otherwise(state["taken"]).alias("taken"),
+            F.when(fits, state["spare"]).otherwise(f).alias("spare"),  # the smallest that didn't fit
+        )
+
+    def finish(state: Column) -> Column:
+        nearer = state["spare"]["words"] < 2 * state["left"]
+        return F.when(nearer, F.concat(state["taken"], F.array(state["spare"]))).otherwise(state["taken"])
+
+    start = F.struct("left", none.alias("taken"), F.get(none, F.lit(0)).alias("spare"))
+    taken = F.aggregate("found", start, take, finish)
+    fillers = found.select(F.col("name").alias("filler_name"), F.transform(taken, lambda f: f["place"]).alias("fillers"))
+    return save(cut.join(fillers, same("name", "filler_name"), "left").drop("filler_name", "left"), "source-plan")
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """Add ``place``, by which documents are picked in ascending order: bin of the key, key, doc_id."""
+    late = 1 - F.col("draw")
+    return docs.withColumn("place", F.struct(F.floor(late * KEY_BINS).cast("int").alias("bin"), late.alias("key"), F.col("doc_id").cast("long").alias("doc_id")))
+
+
+def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add source_size, target and ``taken`` (words, repeats counted) to every row.
 
+    ``docs`` needs doc_id, source, size and draw (see ``with_keys``), ``plan`` comes
+    from ``plan_sources`` over the same documents. A null source is a source of its
+    own. Texts without words are taken 0 times. Equal rows are all taken or all
+    left; reruns pick the same documents.
+    """
+    placed = with_places(docs).join(plan, same("source", "name"))
+    extra = F.coalesce((F.col("place") <= F.col("cut")) | F.array_contains("fillers", F.col("place")), F.col("place") <= F.col("cut"))
+    taken = (F.col("epochs") + extra.cast("int")) * F.col("size")
+    return placed.withColumn("taken", taken.cast("long")).drop("name", "epochs", "cut", "fillers", "place", "draw")
 
-def mixed_texts(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``docs`` with each row repeated as often as it is taken, same columns.
 
-    Where a source's last document has to be cut, it ends after its last word taken.
-    """
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix itself: ``docs`` with each row repeated as often as it is taken, same columns."""
     names = docs.columns
     row = F.struct(*[F.col(f"`{c}`") for c in names]).alias("row")
-    mixed = mix_sources(with_keys(docs.select("doc_id", "source", "text", row)))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    keyed = with_keys(docs.select("doc_id", "source", "text", row))
+    mixed = mix_sources(keyed, plan_sources(save(keyed.select("doc_id", "source", "size", "draw"), "document-sizes")))
+    copies = F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))
     repeated = mixed.where("taken > 0").withColumn("copy", F.explode(copies))
-    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    text = F.when(left < F.col("size"), first_words(F.col("text"), left)).otherwise(F.col("text"))
-    changed = {"text": text}
-    if "n_chars" in names:
-        changed["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
-    return repeated.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in names])
+    return repeated.select(*[F.col("row")[c].alias(c) for c in names])

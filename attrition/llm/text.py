@@ -23,9 +23,3 @@ def words(text: Column) -> Column:
 
 def count_words(text: Column) -> Column:
     return F.size(words(text)).cast("long")
-
-
-def first_words(text: Column, n: Column) -> Column:
-    """The text up to the end of its ``n``-th word and the white space after it."""
-    rest = F.get(F.split(F.ltrim(text, F.lit(" \t\n\x0b\f\r")), F.lit(SPACES), (n + 1).cast("int")), n.cast("int"))
-    return F.when(rest.isNull(), text).otherwise(F.left(text, F.char_length(text) - F.char_length(rest)))
