@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrition.llm.batches import row_slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 900_000
 LONGEST_CACHED = 64
@@ -146,17 +148,6 @@ def _worker_codec(path: str) -> BytePairCodec:
     return BytePairCodec.from_file(path)
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose ``column`` takes about BYTES_AT_ONCE, or of one larger row."""
-    first = 0
-    while first < batch.num_rows:
-        n = batch.num_rows - first
-        while n > 1 and batch.column(column).slice(first, n).nbytes > BYTES_AT_ONCE:
-            n = (n + 1) // 2
-        yield batch.slice(first, n)
-        first += n
-
-
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of every row of ``docs`` (doc_id, text).
 
@@ -167,7 +158,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _worker_codec(ranks_path)
         for batch in batches:
-            for rows in _slices(batch, "text"):
+            for rows in row_slices(batch, "text", BYTES_AT_ONCE):
                 ids = [codec.encode(text or "") for text in rows.column("text").to_pylist()]
                 bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
@@ -183,7 +174,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _worker_codec(ranks_path)
         for batch in batches:
-            for rows in _slices(batch, "ids"):
+            for rows in row_slices(batch, "ids", BYTES_AT_ONCE):
                 texts = [codec.decode(ids.values.to_numpy()) for ids in rows.column("ids")]
                 columns = [rows.column("doc_id"), rows.column("ids"), pa.array(texts, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"])

@@ -15,6 +15,8 @@ Shards follow each other in doc_id order.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,27 +25,30 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.llm.batches import row_slices
 from attrition.llm.range_coder import FrequencyTable, decode, encode
 from attrition.llm.storage import save, shared_folder
 
 END_ID = 1
 TOKENS_PER_BLOCK = 1 << 17
 CACHED_WORDS = 900_000
-TEXTS_AT_ONCE = 256
-_TOKENS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
+BYTES_AT_ONCE = 16 << 20
+_ASCII_PIECES = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
+_TOKENS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary, counts binary"
 _BLOCKS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, payload binary, crc32 long"
 
 
 class WordTokenizer:
     """Token ids of whole texts, remembering those of words it has seen.
 
-    For tokenizers whose tokens never reach across a space or line break and
-    don't depend on what is beyond one. Words are then encoded once, most of
-    them without their capitals and final point or comma.
+    For tokenizers that lower-case and whose tokens never reach across a space or
+    line break and don't depend on what is beyond one. Arrow splits the texts and
+    lists their distinct words, so that each is looked up once per call.
     """
 
     def __init__(self, path: str):
@@ -52,17 +57,18 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.size = max(vocabulary.values()) + 1
+        self.ends_word = np.zeros(self.size, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, those of letters alone many at a time, told apart by the tokens that end a word."""
-        plain = [w for w in words if w.isalpha()]
-        other = [w for w in words if not w.isalpha()]
+    def _learn_pieces(self, pieces: list[str]) -> None:
+        """Encode new pieces, those of letters alone many at a time, told apart by the tokens that end a word."""
+        plain = [w for w in pieces if w.isalpha()]
+        other = [w for w in pieces if not w.isalpha()]
         groups = [plain[i : i + 200] for i in range(0, len(plain), 200)]
         for group, ids in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
             ends = np.flatnonzero(self.ends_word[ids]) + 1
@@ -75,22 +81,54 @@ class WordTokenizer:
                 begin = end
         self.known.update(zip(other, [ids.tobytes() for ids in self._ids(other)], strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        known = self.known
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, most of them from the pieces that the tokenizer would split them into."""
+        split = {w: pieces for w in words if len(pieces := _pieces(w)) > 1}
+        new = {piece for pieces in split.values() for piece in pieces}.union(w for w in words if w not in split)
+        self._learn_pieces(list(new.difference(self.known)))
+        for word, pieces in split.items():
+            self.known[word] = b"".join([self.known[piece] for piece in pieces])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers. A null text has none."""
+        texts = texts.fill_null("")
+        # Names of special tokens in other letters aren't those tokens, so such texts keep their capitals.
+        special = pc.match_substring(texts, "<|")
+        plain = pc.replace_substring(pc.ascii_lower(pc.if_else(special, "", texts)), "\n", " ")
+        split = pc.split_pattern(plain, " ")
+        coded = split.flatten().dictionary_encode()
+        words, known = coded.dictionary.to_pylist(), self.known
         if len(known) > CACHED_WORDS:
             known.clear()
             known[""] = b""
-        missing = set().union(*split).difference(known)
+        missing = [w for w in words if w not in known]
         if missing:
-            # A final point or comma after a letter is always a token of its own.
-            marked = [w for w in missing if w[-1] in ".," and w[-2:-1].isalpha()]
-            stems = missing.difference(marked).union([w[:-1] for w in marked], ".,").difference(known)
-            self._learn(sorted(stems))
-            for w in marked:
-                known[w] = known[w[:-1]] + known[w[-1]]
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+            self._learn(missing)
+        found = [known[w] for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        pool, begins = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+        at = coded.indices.to_numpy()
+        ends = np.cumsum(sizes[at])
+        ids = pool[np.repeat(begins[at] - ends + sizes[at], sizes[at]) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        encoded = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            encoded[i] = self._ids([texts[i].as_py()])[0].tobytes()
+        return encoded
+
+
+def _pieces(word: str) -> list[str]:
+    """Parts of a word that are encoded each on their own: runs of letters, single digits, runs of other signs.
+
+    This holds for ASCII without apostrophes, which begin endings such as 's. Of
+    other words only a final point or comma is split off, if a letter still stands
+    before it once the word is normalized: a dotted capital I ends in a dot above
+    in lower case, and the mark would join that.
+    """
+    if word.isascii() and "'" not in word:
+        return _ASCII_PIECES.findall(word)
+    marked = word[-1] in ".," and "'" not in word and unicodedata.normalize("NFC", word[-2:-1].lower())[-1:].isalpha()
+    return [word[:-1], word[-1]] if marked else [word]
 
 
 @cache
@@ -104,40 +142,37 @@ def _tokenized(path: str):
         tokenizer, shard = _worker_tokenizer(path), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         doc_ids, parts, block, first = [], [], 0, 0
-
-        def flush():
-            lengths = [len(p) // 4 for p in parts]
-            row = [[shard], [block], [first], [doc_ids], [lengths], [b"".join(parts)]]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+        counts = np.zeros(max(tokenizer.size, END_ID + 1), np.int64)
+
+        def flush(last: bool = False):
+            nonlocal counts
+            lengths, ids = [len(p) // 4 for p in parts], b"".join(parts)
+            counts += np.bincount(np.frombuffer(ids, "<u4"), minlength=len(counts))
+            row = [[shard], [block], [first], [doc_ids], [lengths], [ids], [counts.tobytes() if last else None]]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
             arrays = [pa.array(v, t) for v, t in zip(row, kinds, strict=True)]
-            return pa.RecordBatch.from_arrays(arrays, names=["shard", "block", "first", "doc_ids", "lengths", "ids"])
+            return pa.RecordBatch.from_arrays(arrays, names=["shard", "block", "first", "doc_ids", "lengths", "ids", "counts"])
 
         held = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                rows = batch.slice(at, TEXTS_AT_ONCE)
-                encoded = tokenizer.encode([text or "" for text in rows.column(1).to_pylist()])
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoded, strict=True):
-                    doc_ids.append(doc_id)
-                    parts.append(ids + end)
-                    held += len(parts[-1]) // 4
+            for rows in row_slices(batch, "text", BYTES_AT_ONCE):
+                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), tokenizer.encode(rows.column("text")), strict=True):
                     if held >= TOKENS_PER_BLOCK:
                         yield flush()
                         doc_ids, parts, block, first, held = [], [], block + 1, first + held, 0
+                    doc_ids.append(doc_id)
+                    parts.append(ids + end)
+                    held += len(parts[-1]) // 4
         if parts:
-            yield flush()
+            yield flush(last=True)
 
     return tokenize
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
-            if len(more) > len(counts):
-                counts, more = more, counts
-            counts[: len(more)] += more
+    """Sum the shards' counts, which stand in the last block of each."""
+    rows = [np.frombuffer(counts.as_py(), np.int64) for batch in batches for counts in batch.column("counts")]
+    counts = np.sum(rows, 0) if rows else np.zeros(0, np.int64)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["token", "count"])
 
@@ -206,7 +241,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str | None = N
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tokens = save(ordered.mapInArrow(_tokenized(tokenizer_path), _TOKENS), "token-ids")
-    counts = tokens.select("ids").mapInArrow(_count, "token long, count long").groupBy("token")
+    counts = tokens.where("counts is not null").select("counts").mapInArrow(_count, "token long, count long").groupBy("token")
     frequencies = counts.agg(F.sum("count").alias("count"))
     frequencies.coalesce(1).write.parquet(f"{path}/frequencies")
     table = spark.sparkContext.broadcast(_table(spark.read.parquet(f"{path}/frequencies")))
