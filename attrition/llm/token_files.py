@@ -36,8 +36,8 @@ from attrition.llm.storage import save, shared_folder
 
 END_ID = 1
 TOKENS_PER_BLOCK = 1 << 17
-CACHED_WORDS = 900_000
-BYTES_AT_ONCE = 16 << 20
+CACHED_WORDS = 400_000
+BYTES_AT_ONCE = 4 << 20
 _ASCII_PIECES = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
 _TOKENS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary, counts binary"
 _BLOCKS = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, payload binary, crc32 long"
