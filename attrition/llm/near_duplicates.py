@@ -19,7 +19,9 @@ registers, and equal registers are as likely as the texts are similar. So:
 6. classes that still share a bucket across components are compared exactly:
    sorted from rare to common, two shingle sets this similar must share one of
    their first few shingles, so joining on those finds every missing link.
-   Texts that only have a widespread passage in common never meet there.
+   The smaller set needs fewer of them than the larger one, so texts that have
+   most of their wording in common, like form letters, don't meet there unless
+   they are similar enough.
 """
 
 from __future__ import annotations
@@ -186,24 +188,39 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(rarest, "id long, size long, place long, shingle long")
 
 
+def shingle_meetings(rare: DataFrame) -> DataFrame:
+    """Rows of ``rare`` (shingle, id, size, place, component) joined with those of larger texts in other groups.
+
+    A set shares at least 2 * SIMILAR_PERCENT / (100 + SIMILAR_PERCENT) of its
+    shingles with a similar one that isn't smaller, so the first one they share
+    stands early in the smaller set. For each shingle, the texts outside its
+    largest group meet the others; texts of one group never meet each other.
+    """
+    rare = rare.withColumn("early", (100 + SIMILAR_PERCENT) * F.col("place") <= (100 - SIMILAR_PERCENT) * F.col("size"))
+    largest = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.max("early").alias("early")).groupBy("shingle")
+    largest = largest.agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"), F.max("early").alias("met")
+    )
+    largest = save(largest.where("groups > 1 and met").select("shingle", "main"), "shared-shingles")
+    open_rows = save(rare.join(largest, "shingle"), "open-shingles")
+    smaller = open_rows.where("early").drop("early")
+    larger = open_rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "place", "component", "main")])
+    outside = smaller.where("component <> main").join(larger, "shingle")
+    inside = smaller.where("component = main").join(larger.where("component_b <> main_b"), "shingle")
+    return outside.unionByName(inside).where("component <> component_b and size <= size_b")
+
+
 def _crossing_pairs(texts: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of texts in different groups that may be similar going by the first rare shingle they share.
 
     All shingles that two sets share stand at or after that one, so its places
-    bound how many there can be. For each shingle, the texts outside its largest group meet the others;
-    texts of one group never meet each other.
+    bound how many there can be.
     """
     rare = _rare_shingles(texts).join(groups, "id", "left")
     rare = save(rare.select("shingle", "id", "size", "place", F.coalesce("component", "id").alias("component")), "rare-shingles")
-    largest = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
-    largest = largest.agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("groups"))
-    largest = save(largest.where("groups > 1").select("shingle", "main"), "shared-shingles")
-    open_rows = save(rare.join(largest, "shingle"), "open-shingles")
-    minor = open_rows.where("component <> main").select("shingle", *[F.col(c).alias(f"{c}_b") for c in rare.columns[1:]])
     most_shared = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
     return (
-        open_rows.join(minor, "shingle")
-        .where("component <> component_b")
+        shingle_meetings(rare)
         .where((100 + SIMILAR_PERCENT) * most_shared >= SIMILAR_PERCENT * (F.col("size") + F.col("size_b")))
         .select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
         .distinct()
