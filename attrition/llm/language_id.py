@@ -23,7 +23,8 @@ DIMENSIONS = 1024
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 _SYMBOLS = 128
-_CHUNK_BYTES = 1 << 19
+# Bounds of one step: bytes and number of texts, and different letter runs looked at together.
+_CHUNK_BYTES, _CHUNK_TEXTS, _RUNS_AT_ONCE = 1 << 19, 1 << 10, 1 << 13
 
 
 @cache
@@ -45,6 +46,13 @@ def _letter_vectors() -> np.ndarray:
     return np.stack([np.roll(vectors, 2 - place, axis=1) for place in range(3)])
 
 
+def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``text_chunks`` of few enough texts to hold all their profiles."""
+    for begin in range(0, len(column), _CHUNK_TEXTS):
+        for first, data, offsets in text_chunks(column.slice(begin, _CHUNK_TEXTS), _CHUNK_BYTES):
+            yield begin + first, data, offsets
+
+
 def profiles(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One profile of length 1 per UTF-8 text; all zeros for a text without letters."""
     n_texts = len(offsets) - 1
@@ -64,10 +72,15 @@ def profiles(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     used = np.flatnonzero(seen)
     column = np.zeros(_SYMBOLS**3, np.int32)
     column[used] = np.arange(len(used))
-    counts = np.bincount(owner * len(used) + column[runs], minlength=n_texts * len(used)).reshape(n_texts, len(used))
+    column = column[runs]
     first, second, third = _letter_vectors()
-    bound = first[used // _SYMBOLS**2] * second[used // _SYMBOLS % _SYMBOLS] * third[used % _SYMBOLS]
-    bundled = counts.astype(np.float32) @ bound
+    bundled = np.zeros((n_texts, DIMENSIONS), np.float32)
+    for begin in range(0, len(used), _RUNS_AT_ONCE):
+        part = used[begin : begin + _RUNS_AT_ONCE]
+        here = (column >= begin) & (column < begin + len(part))
+        counts = np.bincount(owner[here] * len(part) + column[here] - begin, minlength=n_texts * len(part))
+        bound = first[part // _SYMBOLS**2] * second[part // _SYMBOLS % _SYMBOLS] * third[part % _SYMBOLS]
+        bundled += counts.reshape(n_texts, len(part)).astype(np.float32) @ bound
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 
@@ -87,7 +100,7 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, sums = np.array(batch.column("lang").to_pylist()), {}
-            for first, data, offsets in text_chunks(batch.column("text"), _CHUNK_BYTES):
+            for first, data, offsets in _chunks(batch.column("text")):
                 found = profiles(data, offsets)
                 here = langs[first : first + len(found)]
                 for lang in set(here):
@@ -119,7 +132,7 @@ def identify(docs: DataFrame, langs: list[str], learned: np.ndarray, keep: dict[
         names, known = model.value
         for batch in batches:
             best, score = np.full(batch.num_rows, len(known)), np.zeros(batch.num_rows)
-            for first, data, offsets in text_chunks(batch.column("text"), _CHUNK_BYTES):
+            for first, data, offsets in _chunks(batch.column("text")):
                 if len(known):
                     found = profiles(data, offsets)
                     cosines, rows = found @ known.T, slice(first, first + len(found))
