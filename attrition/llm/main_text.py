@@ -23,7 +23,8 @@ from attrition.llm.recurrent import Adam, Both, Lstm, sigmoid
 
 PATH_SLOTS, WORD_SLOTS, VECTOR, STATE = 1 << 11, 1 << 11, 12, 10
 TRAINING_PAGES, EPOCHS, PAGES_PER_STEP = 400, 10, 20
-PAGES_AT_ONCE = 256
+# Bounds of one step of the network; a page with more blocks is a step of its own.
+PAGES_AT_ONCE, BLOCKS_AT_ONCE = 256, 1 << 14
 
 # Tags that don't end the text block they stand in.
 INLINE = frozenset(
@@ -160,6 +161,31 @@ class _Pages:
         self.places = np.where(self.mask, np.arange(longest)[:, None] + np.cumsum(counts) - counts, len(blocks))
 
 
+def _steps(lengths: list[int]) -> Iterator[list[int]]:
+    """Pages of similar length together, so that few blocks are padding."""
+    step: list[int] = []
+    for i in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if step and (len(step) + 1) * lengths[i] > BLOCKS_AT_ONCE:
+            yield step
+            step = []
+        step.append(i)
+    if step:
+        yield step
+
+
+def _parsed(column: pa.Array) -> Iterator[tuple[int, list]]:
+    """The text blocks of some pages at a time, with the place of the first of them."""
+    pages, first, blocks = [], 0, 0
+    for i, html in enumerate(column):
+        pages.append(text_blocks(html.as_py()))
+        blocks += len(pages[-1])
+        if len(pages) == PAGES_AT_ONCE or blocks >= BLOCKS_AT_ONCE:
+            yield first, pages
+            pages, first, blocks = [], i + 1, 0
+    if pages:
+        yield first, pages
+
+
 class BlockLabeller:
     """Tells article text from other blocks. One that found no page to learn from takes all that isn't marked as another part."""
 
@@ -187,9 +213,12 @@ class BlockLabeller:
         """For every block of every page whether it is article text."""
         if not self.learned:
             return [[not marked_as_other(path) for path, _ in page] for page in pages]
-        p = _Pages(pages)
-        chosen = self._forward(p)[0] > 0
-        return [chosen[: len(page), i].tolist() for i, page in enumerate(pages)]
+        chosen: list[list[bool]] = [[]] * len(pages)
+        for step in _steps([len(page) for page in pages]):
+            found = self._forward(_Pages([pages[i] for i in step]))[0] > 0
+            for place, i in enumerate(step):
+                chosen[i] = found[: len(pages[i]), place].tolist()
+        return chosen
 
     def fit(self, pages: list, seed: int = 8) -> None:
         """Learn from pages with at least one block that is marked as article text."""
@@ -250,9 +279,8 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, PAGES_AT_ONCE):
-                batch = whole.slice(first, PAGES_AT_ONCE)
-                pages = [text_blocks(html.as_py()) for html in batch.column("html")]
+            for first, pages in _parsed(whole.column("html")):
+                batch = whole.slice(first, len(pages))
                 chosen = shared.value.main_blocks(pages)
                 texts = ["\n".join(text for (_, text), main in zip(p, c, strict=True) if main) for p, c in zip(pages, chosen, strict=True)]
                 columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
