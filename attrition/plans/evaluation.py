@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from attrition.functions.columns import encode_label
 from attrition.operators import metrics
 from attrition.operators.gold import distinct_predictions
 from attrition.sources import tables
@@ -24,6 +25,45 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(_preds(spark, data_dir), "run_id", "churn", "churn_prediction")
 
 
+def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, published rows with an unknown customer, a wrong label or a decision that its threshold doesn't give.
+
+    Rows are counted per run, customer and label before they meet the export, so
+    an account with many rows loads no task.
+    """
+    runs = tables.model_runs(spark, data_dir).select("run_id", "threshold").distinct()
+    rows = _preds(spark, data_dir).join(F.broadcast(runs), "run_id", "left")
+    decision = F.when(F.col("probability") >= F.col("threshold"), 1).otherwise(0)
+    rows = rows.groupBy("run_id", "customerid", "churn").agg(
+        F.count("*").alias("n"), F.count_if(F.col("churn_prediction") != decision).alias("wrong_decision")
+    )
+    label = encode_label("Churn")
+    exact = tables.extract(spark, data_dir).groupBy(F.col("customerID").alias("customerid"))
+    exact = exact.agg(F.min(label).alias("least"), F.max(label).alias("most"))
+    key = F.lower(F.trim("customerid"))
+    loose = exact.groupBy(key.alias("key")).agg(F.min("least").alias("least"), F.max("most").alias("most"))
+    found = rows.join(exact.select("customerid", F.lit(True).alias("matched")), "customerid", "left")
+    found = found.withColumn("key", key).join(loose, "key", "left")
+    wrong_label = ~F.col("churn").eqNullSafe(F.col("least")) & ~F.col("churn").eqNullSafe(F.col("most"))
+    counts = {
+        "rows": F.lit(True),
+        "unmatched": F.col("matched").isNull(),
+        "unknown": F.col("most").isNull(),
+        "wrong_label": F.col("most").isNotNull() & wrong_label,
+    }
+    totals = found.groupBy("run_id").agg(
+        *[F.sum(F.when(x, F.col("n")).otherwise(0)).alias(name) for name, x in counts.items()], F.sum("wrong_decision").alias("wrong_decision")
+    )
+    register = runs.select("run_id", F.lit(True).alias("known_run")).distinct()
+    audited = totals.join(register, "run_id", "full").withColumn("known_run", F.coalesce("known_run", F.lit(False)))
+    return audited.select(
+        "run_id",
+        "known_run",
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts],
+        F.when(F.col("known_run"), F.coalesce("wrong_decision", F.lit(0))).alias("wrong_decision"),
+    )
+
+
 def apply_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:
     """Each distinct prediction row re-decided at a threshold (>= counts as churn)."""
     return _preds(spark, data_dir).select(

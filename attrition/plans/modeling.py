@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from attrition.functions.columns import encode_label, hash_bucket
 from attrition.operators import features as Fe
-from attrition.operators import metrics, models, outliers, split
+from attrition.operators import explain, metrics, models, outliers, split
 from attrition.operators.clean import silver_rows
 from attrition.plans.cleaning import CHARGE_COLUMNS, clean_to_silver, publish_silver
 from attrition.plans.features import PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC
@@ -188,6 +188,15 @@ def score_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.publish(scored, "customer_scores")
 
 
+def explain_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's churn score with what each attribute adds to it and the main reasons to leave, for retention work.
+
+    Scores are those of ``score_all_customers``.
+    """
+    rows = models.stable(recapped(silver_for_training(spark, data_dir)))
+    return explain.explain_scores(fit_production(rows), rows, ["customerid", "churn"], PRODUCTION_CATEGORICAL + PRODUCTION_NUMERIC)
+
+
 def production_model(spark: SparkSession, data_dir: str, path: str) -> PipelineModel:
     """The production model saved at ``path``; fitted on all silver export rows and saved there if there is none.
 
