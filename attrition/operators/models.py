@@ -7,12 +7,15 @@ probability: encoders, scaler and classifier, saved and loaded together.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import smote
@@ -95,6 +98,13 @@ def fit(train: DataFrame, spec: ModelSpec, label: str = "churn", weight: str | N
     return type(model).load(path)
 
 
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 4) -> list:
+    """``work`` on every item, some at a time, as a single fit leaves much of a cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [s.result() for s in started]
+
+
 def joined(steps: PipelineModel, classifier) -> PipelineModel:
     """Feature steps and the classifier fitted on their output as one pipeline."""
     return PipelineModel([*steps.stages, classifier])

@@ -153,11 +153,11 @@ def recapped(silver: DataFrame) -> DataFrame:
     return outliers.winsorize(silver, fences)
 
 
-def fit_production(train: DataFrame, label: str = "churn") -> PipelineModel:
+def fit_production(train: DataFrame, label: str = "churn", spec: models.ModelSpec = models.BOOSTED) -> PipelineModel:
     """The production model: feature steps fitted on ``train``, boosted trees on its balanced features."""
     steps = production_steps(train)
     encoded = steps.transform(train).select(F.col(label).alias("churn"), "features")
-    return models.joined(steps, models.fit(models.balanced(encoded), models.BOOSTED))
+    return models.joined(steps, models.fit(models.balanced(encoded), spec))
 
 
 def decided(scored: DataFrame, name: str, dtype: str) -> DataFrame:
