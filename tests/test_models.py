@@ -37,6 +37,12 @@ def test_forest_importances(spark, sf001):
     assert "contract" in [c for _, c in per_column[:3]]
 
 
+def test_forest_and_logistic_compared_on_one_hold_out(spark, sf0001):
+    rows = modeling.compare_spark_models(spark, sf0001).collect()
+    assert sorted(r["model"] for r in rows) == ["forest", "logistic"]
+    assert all(0.0 <= v <= 1.0 for r in rows for v in r[1:])
+
+
 def test_train_and_score_floors(spark, sf001):
     out = modeling.train_and_score(spark, sf001)
     n = spark.read.parquet(f"{sf001}/churn_extract.parquet").count()
