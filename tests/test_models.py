@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from attrition.operators import features, metrics, models
@@ -43,6 +45,13 @@ def test_forest_and_logistic_compared_on_one_hold_out(spark, sf0001):
     assert all(0.0 <= v <= 1.0 for r in rows for v in r[1:])
 
 
+@pytest.mark.parametrize("job", [modeling.weighted_forest_model])
+def test_forests_score_after_an_observed_write(spark, sf0001, tmp_path, monkeypatch, job):
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).write.parquet(str(tmp_path / "observed"))
+    monkeypatch.setattr(models, "FOREST_DEEP", models.ModelSpec("forest", models.FOREST_DEEP.params | {"numTrees": 3}))
+    assert job(spark, sf0001).count() > 0
+
+
 def test_train_and_score_floors(spark, sf001):
     out = modeling.train_and_score(spark, sf001)
     n = spark.read.parquet(f"{sf001}/churn_extract.parquet").count()
