@@ -45,7 +45,7 @@ def test_forest_and_logistic_compared_on_one_hold_out(spark, sf0001):
     assert all(0.0 <= v <= 1.0 for r in rows for v in r[1:])
 
 
-@pytest.mark.parametrize("job", [modeling.weighted_forest_model, modeling.smote_forest_model])
+@pytest.mark.parametrize("job", [modeling.weighted_forest_model, modeling.smote_forest_model, modeling.smote_threshold_study])
 def test_forests_score_after_an_observed_write(spark, sf0001, tmp_path, monkeypatch, job):
     spark.range(3).observe(Observation(), F.count("*").alias("rows")).write.parquet(str(tmp_path / "observed"))
     monkeypatch.setattr(models, "FOREST_DEEP", models.ModelSpec("forest", models.FOREST_DEEP.params | {"numTrees": 3}))
