@@ -39,6 +39,14 @@ def test_forest_importances(spark, sf001):
     assert "contract" in [c for _, c in per_column[:3]]
 
 
+def test_learners_hold_few_rows_in_one_task(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(models, "PART_ROWS", 300)
+    seen = []
+    monkeypatch.setattr(models, "fit", lambda train, spec, fit=models.fit: seen.append(train.rdd.glom().map(len).collect()) or fit(train, spec))
+    modeling.forest_importances(spark, sf0001)
+    assert len(seen[0]) > 3 and max(seen[0]) <= 310
+
+
 def test_forest_and_logistic_compared_on_one_hold_out(spark, sf0001):
     rows = modeling.compare_spark_models(spark, sf0001).collect()
     assert sorted(r["model"] for r in rows) == ["forest", "logistic"]
