@@ -60,6 +60,20 @@ def test_forests_score_after_an_observed_write(spark, sf0001, tmp_path, monkeypa
     assert job(spark, sf0001).count() > 0
 
 
+def test_boosting_reads_alike_rows_once(spark):
+    # made-up features: two flags and a charge that hardly repeats
+    rows = spark.range(20_000).select(
+        (F.col("id") % 3 == 0).cast("int").alias("churn"),
+        F.array((F.col("id") % 2).cast("double"), (F.col("id") % 5 == 0).cast("double"), F.sqrt("id")).alias("features"),
+    )
+    groups = models.alike_as_one(rows, rows).collect()
+    assert sum(g.weight for g in groups) == 20_000
+    assert len(groups) == len({(g.churn, tuple(g.features)) for g in groups}) <= 2 * 2 * 2 * models.BINS
+    charges = sorted({g.features[2] for g in groups})
+    below = rows.where(F.col("features")[2] < (charges[9] + charges[10]) / 2).count()
+    assert sum(g.weight for g in groups if g.features[2] <= charges[9]) == below
+
+
 def test_train_and_score_floors(spark, sf001):
     out = modeling.train_and_score(spark, sf001)
     n = spark.read.parquet(f"{sf001}/churn_extract.parquet").count()
