@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from attrition.operators import features, metrics, models
 from attrition.plans import modeling
+from attrition.plans.features import PRODUCTION_CATEGORICAL, PRODUCTION_NUMERIC
+from attrition.sources import tables
 
 
 def auc_and_recall(df, prediction: str = "prediction"):
@@ -74,6 +78,17 @@ def test_boosting_reads_alike_rows_once(spark):
     assert sum(g.weight for g in groups if g.features[2] <= charges[9]) == below
 
 
+def test_rows_kept_for_training_take_little_disk(spark):
+    # made-up customers
+    texts = [F.concat(F.lit(f"{name} "), F.hash(F.col("id"), F.lit(name)) % 3).alias(name) for name in PRODUCTION_CATEGORICAL]
+    numbers = [(F.hash(F.col("id"), F.lit(name)) % 70).cast("double").alias(name) for name in PRODUCTION_NUMERIC]
+    rows = spark.range(200_000).select(F.col("id").cast("string").alias("customerid"), *texts, *numbers)
+    folder = Path(tables.checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    assert modeling.model_rows(rows).count() == 200_000
+    assert sum(f.stat().st_size for f in set(folder.rglob("part-*")) - before) < 200_000 * 20
+
+
 def test_train_and_score_floors(spark, sf001):
     out = modeling.train_and_score(spark, sf001)
     n = spark.read.parquet(f"{sf001}/churn_extract.parquet").count()
