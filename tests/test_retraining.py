@@ -39,3 +39,12 @@ def test_monthly_refresh_floors_and_rerun(spark, sf001):
     row = metrics.with_class_metrics(cells).first()
     assert row.r1 >= 0.70 and row.accuracy >= 0.60
     assert out.join(customers.select("customerid", "churn"), ["customerid", "churn"]).count() == out.count()
+
+
+def test_later_outcomes_are_joined_once(spark, sf0001, monkeypatch):
+    joined = []
+    monkeypatch.setattr(modeling, "recapped", lambda rows: joined.append(rows) or rows)
+    monkeypatch.setattr(modeling, "fit_production", lambda *_: None)
+    monkeypatch.setattr(modeling.models, "score", lambda model, rows, keep: rows)
+    modeling.predict_future_leavers(spark, sf0001)
+    assert not [f for f in joined[0].inputFiles() if f.startswith(f"file://{sf0001}")]
