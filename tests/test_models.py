@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -78,6 +79,21 @@ def test_boosting_reads_alike_rows_once(spark):
     assert sum(g.weight for g in groups if g.features[2] <= charges[9]) == below
 
 
+def test_deep_forests_draw_from_few_entries(spark, monkeypatch):
+    # made-up features: a flag and a charge that hardly repeats; few rows have a flag of 1
+    rows = spark.range(20_000).select(
+        (F.col("id") % 3 == 0).cast("int").alias("churn"),
+        array_to_vector(F.array((F.col("id") % 1000 == 0).cast("double"), F.sqrt("id"))).alias("features"),
+    )
+    assert models.for_forest(rows, rows).where("weight = 1").count() == 20_000
+    monkeypatch.setattr(models, "PART_ROWS", 1000)
+    entries = models.for_forest(rows, rows).collect()
+    assert len(entries) <= 1000 + 2 * 2 * models.BINS
+    assert abs(sum(e.weight for e in entries) - 20_000) < 1e-6
+    assert max(e.weight for e in entries) <= 20
+    assert sum(e.weight for e in entries if e.features[0] == 1) == 20
+
+
 def test_rows_kept_for_training_take_little_disk(spark):
     # made-up customers
     texts = [F.concat(F.lit(f"{name} "), F.hash(F.col("id"), F.lit(name)) % 3).alias(name) for name in PRODUCTION_CATEGORICAL]
