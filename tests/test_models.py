@@ -94,6 +94,15 @@ def test_deep_forests_draw_from_few_entries(spark, monkeypatch):
     assert sum(e.weight for e in entries if e.features[0] == 1) == 20
 
 
+def test_oversampled_forest_trains_on_alike_rows_as_one(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(models, "PART_ROWS", 300)
+    monkeypatch.setattr(models, "FOREST_DEEP", models.ModelSpec("forest", models.FOREST_DEEP.params | {"numTrees": 3}))
+    seen = []
+    monkeypatch.setattr(models, "fit", lambda train, *a, fit=models.fit, **k: seen.append(train.agg(F.count("*"), F.sum("weight")).first()) or fit(train, *a, **k))
+    assert modeling.smote_forest_model(spark, sf0001).count() > 0
+    assert seen[0][0] < seen[0][1]
+
+
 def test_rows_kept_for_training_take_little_disk(spark):
     # made-up customers
     texts = [F.concat(F.lit(f"{name} "), F.hash(F.col("id"), F.lit(name)) % 3).alias(name) for name in PRODUCTION_CATEGORICAL]
